@@ -18,6 +18,7 @@ from shelfline.operators.keys import upsert
 from shelfline.plans.cleaning_jobs import publish_books, publish_ratings, publish_users
 from shelfline.plans.datasets import DATASETS, WAREHOUSE_DDL
 from shelfline.plans.snapshot import Snapshot
+from shelfline.plans.steps import step_done
 from shelfline.sources.processed import read_processed
 from shelfline.sources.tables import new_run_dir
 from shelfline.sources.versioned import VersionedTables
@@ -110,7 +111,8 @@ def load_staging(spark: SparkSession, staging: VersionedTables, processed: str,
 
 
 def run_warehouse_load(spark: SparkSession, processed: str, staging: VersionedTables,
-                       warehouse: VersionedTables, names=TABLES, run_id: str | None = None) -> None:
+                       warehouse: VersionedTables, names=TABLES, run_id: str | None = None,
+                       stop_after: str | None = None) -> None:
     """Resets and loads staging, ensures the warehouse and upserts each loaded dataset.
 
     Steps that ``run_id`` already committed are skipped, so a restarted run never
@@ -121,12 +123,13 @@ def run_warehouse_load(spark: SparkSession, processed: str, staging: VersionedTa
     if not pending:
         return
     load_staging(spark, staging, processed, pending)
+    step_done("staging", stop_after)
     ensure_warehouse(warehouse)
     for name in pending:
         staged = staging.read(name)
-        if staged.isEmpty():
-            continue
-        upsert_table(warehouse, name, staged, run_id=run_id)
+        if not staged.isEmpty():
+            upsert_table(warehouse, name, staged, run_id=run_id)
+        step_done(f"upsert:{name}", stop_after)
 
 
 # ---------------------------------------------------------------- jobs
