@@ -41,6 +41,7 @@ class VersionedTables:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas = {name: StructType.fromDDL(ddl) for name, ddl in schemas.items()}
+        self._commits: list[Commit] | None = None
 
     # ------------------------------------------------------------ log
 
@@ -54,18 +55,25 @@ class VersionedTables:
         except AnalysisException:
             return self.spark.createDataFrame([], LOG_DDL)
 
+    def commits(self) -> list[Commit]:
+        """All commits, read from the log once per handle and kept current on append.
+
+        The log holds one row per table change, so it stays small however large the
+        tables grow.
+        """
+        if self._commits is None:
+            self._commits = [Commit(r.table_name, r.location, r.version, r.run_id, r.step)
+                             for r in self.log().select("table_name", "location", "version",
+                                                        "run_id", "step").collect()]
+        return self._commits
+
     def head(self, name: str) -> Commit | None:
-        rows = self.log().where(F.col("table_name") == name) \
-            .orderBy(F.desc("version")).limit(1).collect()
-        if not rows:
-            return None
-        r = rows[0]
-        return Commit(r.table_name, r.location, r.version, r.run_id, r.step)
+        mine = [c for c in self.commits() if c.table_name == name]
+        return max(mine, key=lambda c: c.version) if mine else None
 
     def done_steps(self, run_id: str) -> set[str]:
         """Steps of ``run_id`` that committed a table version."""
-        return {r.step for r in self.log().where(F.col("run_id") == run_id)
-                .select("step").distinct().collect()}
+        return {c.step for c in self.commits() if c.run_id == run_id}
 
     def _append_log(self, name: str, location: str | None, run_id: str | None, step: str | None) -> None:
         head = self.head(name)
@@ -75,6 +83,7 @@ class VersionedTables:
             "table_name STRING, location STRING, version BIGINT, run_id STRING, step STRING") \
             .withColumn("committed_at", F.current_timestamp())
         row.coalesce(1).write.mode("append").parquet(self.log_path)
+        self.commits().append(Commit(name, location, version, run_id, step))
 
     # ------------------------------------------------------------ tables
 
