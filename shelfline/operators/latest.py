@@ -15,8 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.operators.keys import drop_referenced
-
 
 def latest_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per non-NULL key: the greatest by ``order`` (compared left to right,
@@ -37,14 +35,25 @@ def apply_in_order(target: DataFrame, deliveries: DataFrame, keys: Sequence[str]
     ``deliveries`` holds cleaned rows of all deliveries with the ``order`` columns
     identifying each delivery (for example batch day, arrival time, file). Result
     columns are ``columns``.
+
+    Deliveries are read twice: once for the last delivery per key, once by a left
+    join that keeps the rows of that delivery together with every NULL-key row.
+    Order columns compare NULL-safely, so a delivery whose batch day is unknown
+    still wins or loses as one.
     """
-    keyed = deliveries.where(_not_null(keys))
-    last = keyed.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_last")) \
-        .select(*keys, *[F.col(f"_last.{c}").alias(c) for c in order])
-    winners = keyed.join(last, [*keys, *order], "left_semi").select(*columns)
-    untouched = drop_referenced(target, keyed, keys).select(*columns)
-    null_keyed = deliveries.where(~_not_null(keys)).select(*columns)
-    return untouched.unionByName(winners).unionByName(null_keyed)
+    keyed = _not_null(keys)
+    last = deliveries.where(keyed).groupBy(*keys).agg(F.max(F.struct(*order)).alias("_last"))
+    d, lt = deliveries.alias("_d"), last.alias("_l")
+    match = [F.col(f"_d.{k}") == F.col(f"_l.{k}") for k in keys]
+    match += [F.col(f"_d.{c}").eqNullSafe(F.col(f"_l._last.{c}")) for c in order]
+    cond = match[0]
+    for m in match[1:]:
+        cond = cond & m
+    staged = d.join(lt, cond, "left") \
+        .where(~_not_null([f"_d.{k}" for k in keys]) | F.col("_l._last").isNotNull()) \
+        .select([F.col(f"_d.{c}").alias(c) for c in columns])
+    untouched = target.join(last.select(*keys), list(keys), "left_anti").select(*columns)
+    return untouched.unionByName(staged)
 
 
 def _not_null(cols: Sequence[str]) -> Column:

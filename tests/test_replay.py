@@ -34,3 +34,13 @@ def test_closed_form_equals_sequential_upserts(spark):
     steps = [deliveries.where(f"seq = {i}").select("k", "v") for i in (1, 2, 3)]
     sequential = reduce(lambda acc, d: upsert(acc, d, ["k"]), steps, target)
     assert sorted(map(tuple, one_pass.collect()), key=str) == sorted(map(tuple, sequential.collect()), key=str)
+
+
+def test_delivery_with_unknown_order_is_not_lost(spark):
+    """A key held only by a delivery whose order value is NULL keeps its rows."""
+    from shelfline.operators.latest import apply_in_order
+    target = spark.createDataFrame([(1, "t1")], "k int, v string")
+    deliveries = spark.createDataFrame([(5, "x", None), (5, "y", None), (1, "a", None), (1, "b", 2)],
+                                       "k int, v string, seq int")
+    got = sorted(map(tuple, apply_in_order(target, deliveries, ["k"], ["seq"], ["k", "v"]).collect()))
+    assert got == [(1, "b"), (5, "x"), (5, "y")]
