@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.plans import cleaning
-from shelfline.sources.tables import read_table
+from shelfline.sources.tables import read_table, table_path
 
 DELIVERY = ("src_file", "landed_at")
 
@@ -26,6 +26,9 @@ class Snapshot:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
 
+    def path(self, name: str) -> str:
+        return table_path(self.tables_dir, name)
+
     def kept_books(self, carry: Sequence[str] = ()) -> DataFrame:
         return cleaning.clean_books(self.table("book_rows"), carry)
 

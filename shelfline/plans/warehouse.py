@@ -92,9 +92,12 @@ def row_counts(area: VersionedTables, names=TABLES) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def seeded_warehouse(spark: SparkSession, snap: Snapshot, root: str) -> VersionedTables:
+def seeded_warehouse(spark: SparkSession, snap: Snapshot, root: str, names=TABLES) -> VersionedTables:
+    """A warehouse whose current tables are the snapshot's ``wh_*`` tables, adopted
+    in place (no copy)."""
     warehouse = open_warehouse(spark, root)
-    import_tables(warehouse, {name: snap.table(f"wh_{name}") for name in TABLES})
+    for name in names:
+        warehouse.adopt(name, snap.path(f"wh_{name}"))
     return warehouse
 
 
@@ -158,8 +161,7 @@ def warehouse_drop_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _upsert_job(spark: SparkSession, tables_dir: str, name: str, staged_of, keys=None) -> DataFrame:
     snap = Snapshot(spark, tables_dir)
-    warehouse = open_warehouse(spark, new_run_dir(spark, "lake"))
-    import_tables(warehouse, {name: snap.table(f"wh_{name}")})
+    warehouse = seeded_warehouse(spark, snap, new_run_dir(spark, "lake"), [name])
     upsert_table(warehouse, name, staged_of(snap), keys)
     return warehouse.read(name)
 

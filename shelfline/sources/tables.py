@@ -7,9 +7,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+def table_path(tables_dir: str, name: str) -> str:
+    return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Reads table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(tables_dir, name))
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -110,6 +110,12 @@ class VersionedTables:
         self._append_log(name, location, run_id, step)
         return location
 
+    def adopt(self, name: str, location: str, step: str | None = None) -> None:
+        """Makes existing Parquet data at ``location`` the current version of ``name``
+        without copying it. Versions are never written in place, so the data is only
+        read from there."""
+        self._append_log(name, location, None, step or f"adopt:{name}")
+
     def create_empty(self, name: str, run_id: str | None = None, step: str | None = None) -> str:
         return self.commit(name, self.spark.createDataFrame([], self.schemas[name]), run_id, step)
 
