@@ -333,3 +333,41 @@ def staging_key_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ratings_against_warehouse_books_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ratings_against_warehouse_books(Snapshot(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- added reports
+
+def publisher_rating_summary(ratings: DataFrame, book_rows: DataFrame) -> DataFrame:
+    """Per publisher (of each book's latest cleaned row): rated books, ratings,
+    explicit ratings and their mean. Ratings are reduced to one row per ISBN before
+    meeting the books, so popular books cost one row each."""
+    per_book = book_rating_summary(ratings).withColumn(
+        "explicit_sum", F.col("mean_explicit") * F.col("explicit"))
+    books = latest_books(book_rows).select("isbn", "publisher")
+    joined = per_book.join(books, "isbn", "left")
+    return joined.groupBy("publisher").agg(
+        F.count(F.lit(1)).alias("rated_books"),
+        F.sum("ratings").alias("ratings"),
+        F.sum("explicit").alias("explicit"),
+        (F.sum("explicit_sum") / F.sum("explicit")).alias("mean_explicit"))
+
+
+def rater_activity(ratings: DataFrame) -> DataFrame:
+    """Per rater of kept ratings: ratings, explicit and implicit counts, distinct
+    books, and the first and last delivery time."""
+    return ratings.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("ratings"),
+        F.count(F.when(is_explicit("rating"), 1)).alias("explicit"),
+        F.count(F.when(F.col("rating") == 0, 1)).alias("implicit"),
+        F.approx_count_distinct("isbn", DISTINCT_RSD).alias("books_estimate"),
+        F.min("landed_at").alias("first_landed"),
+        F.max("landed_at").alias("last_landed"))
+
+
+def publisher_rating_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    snap = Snapshot(spark, tables_dir)
+    return publisher_rating_summary(snap.kept_ratings(), snap.table("book_rows"))
+
+
+def rater_activity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rater_activity(Snapshot(spark, tables_dir).kept_ratings(["landed_at"]))

@@ -209,3 +209,12 @@ merged AS (SELECT isbn FROM wh_books WHERE isbn IS NOT NULL
 SELECT isbn, {_STRICT.format('user_id')} AS user_id, {_STRICT.format('rating')} AS rating
 FROM rating_rows WHERE isbn IN (SELECT isbn FROM merged)
 """
+
+PUBLISHER_RATING_SUMMARY_SQL = f"""
+WITH {KEPT_BOOKS}, {CLEAN_RATINGS}, {LATEST_BOOKS}
+SELECT l.publisher, count(DISTINCT r.isbn) AS rated_books, count(*) AS ratings,
+       count(*) FILTER (WHERE r.rating BETWEEN 1 AND 10) AS explicit,
+       avg(r.rating) FILTER (WHERE r.rating BETWEEN 1 AND 10) AS mean_explicit
+FROM clean_ratings r LEFT JOIN latest_books l ON r.isbn = l.isbn
+GROUP BY l.publisher
+"""

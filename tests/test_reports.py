@@ -36,6 +36,8 @@ CASES = [
     (reports.staging_key_audit_job, sql.STAGING_KEY_AUDIT_SQL, ["dataset", "key_value", "row_count"]),
     (reports.ratings_against_warehouse_books_job, sql.RATINGS_AGAINST_WAREHOUSE_BOOKS_SQL,
      ["isbn", "user_id", "rating"]),
+    (reports.publisher_rating_summary_job, sql.PUBLISHER_RATING_SUMMARY_SQL,
+     ["publisher", "rated_books", "ratings", "explicit", "mean_explicit"]),
 ]
 
 
@@ -84,3 +86,17 @@ def test_heavy_raters_share_bounds(spark):
 def test_latest_rows_is_aggregate_not_window(spark, small):
     plan = reports.latest_users_job(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "Window" not in plan
+
+
+def test_rater_activity(spark, medium):
+    got = {r.user_id: r for r in reports.rater_activity_job(spark, medium).collect()}
+    from shelfline.plans.reports_sql import CLEAN_RATINGS, KEPT_BOOKS
+    exact = duck(medium, f"""WITH {KEPT_BOOKS}, {CLEAN_RATINGS}
+        SELECT user_id, count(*), count(*) FILTER (WHERE rating BETWEEN 1 AND 10),
+               count(*) FILTER (WHERE rating = 0), count(DISTINCT isbn), min(landed_at), max(landed_at)
+        FROM clean_ratings WHERE user_id IS NOT NULL GROUP BY user_id""")
+    assert len(got) == len(exact)
+    for uid, n, ex, im, books, first, last in exact:
+        r = got[uid]
+        assert (r.ratings, r.explicit, r.implicit, r.first_landed, r.last_landed) == (n, ex, im, first, last)
+        assert abs(r.books_estimate - books) <= max(1, 0.05 * books)
