@@ -173,3 +173,24 @@ def test_inferred_types(spark):
     report = {(r.dataset, r.column_name): r.inferred_type for r in zones.inference_report(files, reg).collect()}
     assert report[("ratings", "isbn")] == "string"
     assert report[("books", "title")] == "string"
+
+
+@pytest.mark.parametrize("segment_lines", [1, 2, 7])
+def test_small_segments_parse_the_same(spark, segment_lines):
+    """Records crossing many segment boundaries come out whole."""
+    tables = data_dir("odd")
+    files = spark.read.parquet(f"{tables}/landing_files.parquet").where("path like 'landing/%'") \
+        .select("path", "body", F.lit(";").alias("sep"))
+    # Made-up bodies with quoted line breaks spanning several lines.
+    extra = spark.createDataFrame([
+        ("landing/x/a.csv", 'H1;H2\n"a\n\nb\nc";1\n2;"x""\ny"\n"open\nend', ";"),
+        ("landing/x/b.csv", '\n\nH1;H2\r\n1;2\r\n"q\r\nr";3\r\n', ";"),
+    ], "path string, body string, sep string")
+    files = files.unionByName(extra)
+    def rows(df):
+        return Counter((r.path, tuple(r.header), tuple(r.fields)) for r in df.collect())
+    want = rows(delimited.parsed(files))
+    got = rows(delimited.parsed(files, segment_lines))
+    assert got == want
+    rec = {tuple(r.fields) for r in delimited.parsed(extra, segment_lines).where("path = 'landing/x/a.csv'").collect()}
+    assert rec == {("a\n\nb\nc", "1"), ("2", 'x"\ny'), ('"open\nend',)}
