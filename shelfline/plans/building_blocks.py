@@ -15,12 +15,12 @@ from shelfline.functions.rules import lenient_int, null_outside, replace_text, s
 from shelfline.operators.keys import distinct_keys, drop_referenced, keep_referenced
 from shelfline.plans import cleaning
 from shelfline.plans.datasets import BOOKS, RATINGS, load_registry
-from shelfline.plans.lake import promote
+from shelfline.plans.lake import lake_tables, promote
 from shelfline.plans.snapshot import Snapshot
 from shelfline.plans.warehouse import (TABLES, bulk_load, ensure_warehouse, open_staging, reset_staging,
                                        row_counts, seeded_warehouse)
 from shelfline.sources import zones
-from shelfline.sources.processed import read_processed, write_processed
+from shelfline.sources.processed import ProcessedZone, read_processed, write_processed
 from shelfline.sources.tables import new_run_dir
 
 BOOK_ROWS_DDL = ("isbn STRING, title STRING, author STRING, pub_year STRING, publisher STRING, "
@@ -48,10 +48,11 @@ def staging_bulk_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Processed ratings (written ISBN first) bulk-loaded into the staging ratings
     table (user id first), binding columns by name."""
     root = new_run_dir(spark, "lake")
-    write_processed(Snapshot(spark, tables_dir).kept_ratings(), f"{root}/processed/ratings")
+    processed = ProcessedZone(spark, f"{root}/processed")
+    processed.write("ratings", Snapshot(spark, tables_dir).kept_ratings())
     staging = open_staging(spark, root)
     reset_staging(staging, ["ratings"])
-    bulk_load(spark, staging, f"{root}/processed", "ratings")
+    bulk_load(spark, staging, processed, "ratings")
     return staging.read("ratings").select("user_id", "isbn", "rating")
 
 
@@ -80,7 +81,7 @@ def zone_promote_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The working zone after promoting the delivered landing files."""
     snap = Snapshot(spark, tables_dir)
     registry = load_registry(snap.table("dataset_specs"))
-    working = promote(snap.table("landing_files"), registry, f"{new_run_dir(spark, 'lake')}/working")
+    working = promote(snap.table("landing_files"), registry, lake_tables(spark, new_run_dir(spark, "lake")))
     return working.select("path", "length")
 
 

@@ -1,7 +1,7 @@
 """The lake run: promote deliveries, check headers, clean and write the processed zone.
 
 1. Delivered landing files (registered name, non-empty, not hidden) are promoted:
-   the working zone is rewritten to hold exactly those files, so stale copies from
+   a new version of the working zone holds exactly those files, so stale copies from
    earlier runs are never mistaken for deliveries. Landing is only read.
 2. Each promoted file's header must be an ordering of its dataset's header (ignoring
    case); other files are rejected and listed in the rejected zone.
@@ -29,33 +29,43 @@ from shelfline.plans.snapshot import Snapshot
 from shelfline.plans.steps import RunStopped, step_done
 from shelfline.plans.warehouse import TABLES, open_staging, row_counts, run_warehouse_load, seeded_warehouse
 from shelfline.sources import delimited, zones
-from shelfline.sources.processed import read_processed, write_processed
+from shelfline.sources.processed import ProcessedZone
 from shelfline.sources.tables import new_run_dir
+from shelfline.sources.versioned import VersionedTables
 
 ZONE_DDL = "path STRING, length BIGINT, modified_at TIMESTAMP_NTZ, body STRING"
 
 
+REJECTED_DDL = "path STRING, dataset STRING"
+
+
 @dataclass
 class LakeRun:
     report: DataFrame
     delivered: list[str]
-    processed: str
+    processed: ProcessedZone
+
+
+def lake_tables(spark: SparkSession, lake_root: str) -> VersionedTables:
+    """The lake's own tables: the working zone and the list of rejected files."""
+    return VersionedTables(spark, f"{lake_root.rstrip('/')}/zones", {"working": ZONE_DDL, "rejected": REJECTED_DDL})
 
 
-def promote(files: DataFrame, registry: list[FileSpec], working: str) -> DataFrame:
-    """Rewrites the working zone to hold exactly the delivered landing files."""
+def promote(files: DataFrame, registry: list[FileSpec], tables: VersionedTables) -> DataFrame:
+    """Publishes a new working zone holding exactly the delivered landing files."""
     chosen = zones.delivered(files, registry).select(
         F.concat(F.lit(zones.WORKING + "/"), F.col("below")).alias("path"),
         "length", F.col("modified_at").cast("timestamp_ntz").alias("modified_at"), "body")
-    chosen.write.mode("overwrite").parquet(working)
-    return files.sparkSession.read.schema(ZONE_DDL).parquet(working)
+    tables.commit("working", chosen, step="promote")
+    return tables.read("working")
 
 
 def run_lake(spark: SparkSession, files: DataFrame, registry: list[FileSpec], lake_root: str,
              stop_after: str | None = None) -> LakeRun:
     lake_root = lake_root.rstrip("/")
-    processed = f"{lake_root}/processed"
-    working = promote(files, registry, f"{lake_root}/working")
+    processed = ProcessedZone(spark, f"{lake_root}/processed")
+    tables = lake_tables(spark, lake_root)
+    working = promote(files, registry, tables)
     step_done("promote", stop_after)
 
     promoted = zones.delivered(working, registry, zone=zones.WORKING)
@@ -63,9 +73,8 @@ def run_lake(spark: SparkSession, files: DataFrame, registry: list[FileSpec], la
     for name in RUN_ORDER:
         accepted = F.when(F.col("dataset") == name, zones.header_ok(promoted, name)).otherwise(accepted)
     checked = promoted.select("path", "dataset", "sep", "body", accepted.alias("accepted"))
-    checked.where(~F.col("accepted")).select("path", "dataset") \
-        .write.mode("overwrite").parquet(f"{lake_root}/rejected")
-    statuses = spark.read.parquet(f"{lake_root}/rejected")
+    tables.commit("rejected", checked.where(~F.col("accepted")).select("path", "dataset"), step="check")
+    statuses = tables.read("rejected")
     delivered = sorted({r.dataset for r in promoted.select("dataset").distinct().collect()})
 
     written = {}
@@ -80,8 +89,8 @@ def run_lake(spark: SparkSession, files: DataFrame, registry: list[FileSpec], la
             clean = cleaning.clean_users(raw)
         else:
             clean = cleaning.clean_ratings(raw, _reference_books(spark, processed))
-        write_processed(clean, f"{processed}/{name}")
-        written[name] = read_processed(spark, f"{processed}/{name}", DATASETS[name].cleaned_schema)
+        processed.write(name, clean)
+        written[name] = processed.read(name, DATASETS[name].cleaned_schema)
         step_done(f"clean:{name}", stop_after)
 
     per_dataset = promoted.groupBy("dataset").agg(F.count(F.lit(1)).alias("files_delivered")) \
@@ -97,14 +106,13 @@ def run_lake(spark: SparkSession, files: DataFrame, registry: list[FileSpec], la
     return LakeRun(report, delivered, processed)
 
 
-def _reference_books(spark: SparkSession, processed: str) -> DataFrame:
+def _reference_books(spark: SparkSession, processed: ProcessedZone) -> DataFrame:
     """Books that ratings are checked against: the processed books of this run, or of
     an earlier run when this one delivered none. Without any, ratings cannot be
     checked and the run stops."""
-    try:
-        return read_processed(spark, f"{processed}/books", BOOKS.cleaned_schema)
-    except Exception as err:
-        raise RuntimeError("ratings delivered but no processed books exist to check them against") from err
+    if processed.location("books") is None:
+        raise RuntimeError("ratings delivered but no processed books exist to check them against")
+    return processed.read("books", BOOKS.cleaned_schema)
 
 
 def run_landing_to_warehouse(spark: SparkSession, snap: Snapshot, lake_root: str, warehouse,
@@ -193,5 +201,5 @@ def delivery_file_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     checked = zones.classify(files, registry)
     quarantine = new_run_dir(spark, "quarantine")
     checked.where(F.col("status") == "rejected").join(files.select("path", "body"), "path") \
-        .write.mode("overwrite").parquet(quarantine)
+        .write.parquet(quarantine)
     return checked

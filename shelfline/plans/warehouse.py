@@ -19,7 +19,7 @@ from shelfline.plans.cleaning_jobs import publish_books, publish_ratings, publis
 from shelfline.plans.datasets import DATASETS, WAREHOUSE_DDL
 from shelfline.plans.snapshot import Snapshot
 from shelfline.plans.steps import step_done
-from shelfline.sources.processed import read_processed
+from shelfline.sources.processed import ProcessedZone
 from shelfline.sources.tables import new_run_dir
 from shelfline.sources.versioned import VersionedTables
 
@@ -44,13 +44,13 @@ def reset_staging(staging: VersionedTables, names=TABLES) -> None:
         staging.create_empty(name)
 
 
-def bulk_load(spark: SparkSession, staging: VersionedTables, processed: str, name: str) -> None:
+def bulk_load(spark: SparkSession, staging: VersionedTables, processed: ProcessedZone, name: str) -> None:
     """Appends every processed part file of dataset ``name`` to its staging table.
 
     Columns bind by header name; NULL and the empty string stay distinct; text that
     does not parse in an integer column fails the load and commits nothing.
     """
-    rows = read_processed(spark, f"{processed.rstrip('/')}/{name}", DATASETS[name].cleaned_schema)
+    rows = processed.read(name, DATASETS[name].cleaned_schema)
     staging.commit(name, staging.read(name).unionByName(rows), step=f"load:{name}")
 
 
@@ -101,19 +101,19 @@ def seeded_warehouse(spark: SparkSession, snap: Snapshot, root: str, names=TABLE
     return warehouse
 
 
-def publish_all(spark: SparkSession, snap: Snapshot, processed: str) -> None:
+def publish_all(spark: SparkSession, snap: Snapshot, processed: ProcessedZone) -> None:
     books = publish_books(spark, snap.table("book_rows"), processed)
     publish_users(spark, snap.table("user_rows"), processed)
     publish_ratings(spark, snap.table("rating_rows"), books, processed)
 
 
-def load_staging(spark: SparkSession, staging: VersionedTables, processed: str, names=TABLES) -> None:
+def load_staging(spark: SparkSession, staging: VersionedTables, processed: ProcessedZone, names=TABLES) -> None:
     reset_staging(staging, TABLES)
     for name in names:
         bulk_load(spark, staging, processed, name)
 
 
-def run_warehouse_load(spark: SparkSession, processed: str, staging: VersionedTables,
+def run_warehouse_load(spark: SparkSession, processed: ProcessedZone, staging: VersionedTables,
                        warehouse: VersionedTables, names=TABLES, run_id: str | None = None,
                        stop_after: str | None = None) -> None:
     """Resets and loads staging, ensures the warehouse and upserts each loaded dataset.
@@ -140,9 +140,10 @@ def run_warehouse_load(spark: SparkSession, processed: str, staging: VersionedTa
 def staging_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     snap = Snapshot(spark, tables_dir)
     root = new_run_dir(spark, "lake")
-    publish_all(spark, snap, f"{root}/processed")
+    processed = ProcessedZone(spark, f"{root}/processed")
+    publish_all(spark, snap, processed)
     staging = open_staging(spark, root)
-    load_staging(spark, staging, f"{root}/processed")
+    load_staging(spark, staging, processed)
     return row_counts(staging)
 
 
@@ -185,9 +186,10 @@ def upsert_ratings_by_pair_job(spark: SparkSession, tables_dir: str) -> DataFram
 def warehouse_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     snap = Snapshot(spark, tables_dir)
     root = new_run_dir(spark, "lake")
-    publish_all(spark, snap, f"{root}/processed")
+    processed = ProcessedZone(spark, f"{root}/processed")
+    publish_all(spark, snap, processed)
     warehouse = seeded_warehouse(spark, snap, root)
-    run_warehouse_load(spark, f"{root}/processed", open_staging(spark, root), warehouse)
+    run_warehouse_load(spark, processed, open_staging(spark, root), warehouse)
     return row_counts(warehouse)
 
 

@@ -110,6 +110,20 @@ class VersionedTables:
         self._append_log(name, location, run_id, step)
         return location
 
+    def record(self, name: str, location: str, run_id: str | None = None, step: str | None = None) -> None:
+        """Makes data already written at ``location`` the current version of ``name``."""
+        self._append_log(name, location, run_id, step)
+
+    def step_locations(self, name: str) -> dict[str, str]:
+        """For data appended step by step (one commit per stream batch): the location of
+        the latest commit of each step of ``name``."""
+        latest: dict[str, Commit] = {}
+        for c in self.commits():
+            if c.table_name == name and c.location is not None:
+                if c.step not in latest or c.version > latest[c.step].version:
+                    latest[c.step] = c
+        return {step: c.location for step, c in latest.items()}
+
     def adopt(self, name: str, location: str, step: str | None = None) -> None:
         """Makes existing Parquet data at ``location`` the current version of ``name``
         without copying it. Versions are never written in place, so the data is only

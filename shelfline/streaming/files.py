@@ -2,8 +2,9 @@
 
 Each micro-batch holds newly landed files (path, length, modified_at, body). The
 batch's delivered files are header-checked, parsed and cleaned, and the results are
-appended to the processed zone in a folder per batch (rewritten whole if the batch
-is redone after a restart, so each file counts exactly once). A ratings file is
+appended to the processed zone in a new folder per batch, committed under the
+batch id; a batch redone after a restart is skipped once committed, and an attempt
+that stopped before committing is never read, so each file counts exactly once. A ratings file is
 checked against the books of accepted books files that landed no later than it;
 the stream keeps a small index (ISBN, landing time) of the books it has accepted
 for that. A per-file log records each file's dataset, status and rows written; the
@@ -12,6 +13,8 @@ rejected files are that log's side output.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +24,7 @@ from shelfline.plans.snapshot import Snapshot
 from shelfline.sources import delimited, zones
 from shelfline.sources.processed import read_processed, write_processed
 from shelfline.sources.tables import new_run_dir
+from shelfline.sources.versioned import VersionedTables
 from shelfline.streaming.upserts import delivery_stream
 
 LOG_DDL = "path STRING, dataset STRING, accepted BOOLEAN, rows_written BIGINT"
@@ -32,14 +36,21 @@ class LandingFileSink:
         self.spark = spark
         self.registry = registry
         self.out = out.rstrip("/")
+        self.log = VersionedTables(spark, self.out, {})
 
     def _parsed(self, files: DataFrame, dataset: str) -> DataFrame:
         raw = delimited.bind(delimited.parsed(files.select("path", "body", "sep")), DATASETS[dataset])
         landed = files.select("path", F.col("modified_at").alias("file_landed"))
         return raw.join(landed, "path")
 
+    def _new(self, what: str, batch_id: int) -> str:
+        return f"{self.out}/{what}/batch={batch_id:09d}/{uuid.uuid4().hex}"
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        part = f"batch={batch_id:09d}"
+        step = f"batch:{batch_id}"
+        # The file log is committed last: a batch with a file log is complete.
+        if step in self.log.step_locations("file_log"):
+            return
         files = zones.delivered(batch, self.registry)
         accepted = F.lit(False)
         for name in RUN_ORDER:
@@ -51,26 +62,31 @@ class LandingFileSink:
             raw = self._parsed(ok.where(F.col("dataset") == name), name)
             if name == "books":
                 clean = cleaning.clean_books(raw, ["path", "file_landed"])
-                clean.where(F.col("isbn").isNotNull()).select("isbn", "file_landed") \
-                    .write.mode("overwrite").parquet(f"{self.out}/book_index/{part}")
+                index = self._new("book_index", batch_id)
+                clean.where(F.col("isbn").isNotNull()).select("isbn", "file_landed").write.parquet(index)
+                self.log.record("book_index", index, step=step)
             elif name == "users":
                 clean = cleaning.clean_users(raw, ["path"])
             else:
-                index = self.spark.read.schema(INDEX_DDL).parquet(f"{self.out}/book_index/batch=*") \
+                books = self.spark.read.schema(INDEX_DDL).parquet(*self.log.step_locations("book_index").values()) \
                     .groupBy("isbn").agg(F.min("file_landed").alias("book_landed"))
                 kept = raw.alias("r").join(
-                    index.alias("b"),
+                    books.alias("b"),
                     (F.col("r.isbn") == F.col("b.isbn")) & (F.col("b.book_landed") <= F.col("r.file_landed")),
                     "left_semi")
                 clean = cleaning.type_ratings(kept, ["path"])
-            write_processed(clean, f"{self.out}/processed/{name}/{part}")
-            back = read_processed(self.spark, f"{self.out}/processed/{name}/{part}",
-                                  DATASETS[name].cleaned_ddl + ", path STRING")
+            location = self._new(f"processed/{name}", batch_id)
+            write_processed(clean, location)
+            self.log.record(f"processed/{name}", location, step=step)
+            back = read_processed(self.spark, location, DATASETS[name].cleaned_ddl + ", path STRING")
             counts.append(back.groupBy("path").agg(F.count(F.lit(1)).alias("rows_written")))
         written = counts[0].unionByName(counts[1]).unionByName(counts[2])
+        log_location = self._new("file_log", batch_id)
         files.select("path", "dataset", "accepted").join(written, "path", "left") \
-            .select("path", "dataset", "accepted", F.coalesce("rows_written", F.lit(0)).cast("bigint").alias("rows_written")) \
-            .write.mode("overwrite").parquet(f"{self.out}/file_log/{part}")
+            .select("path", "dataset", "accepted",
+                    F.coalesce("rows_written", F.lit(0)).cast("bigint").alias("rows_written")) \
+            .write.parquet(log_location)
+        self.log.record("file_log", log_location, step=step)
 
 
 def watch_landing(snap: Snapshot, out: str, checkpoint: str) -> DataFrame:
@@ -82,7 +98,10 @@ def watch_landing(snap: Snapshot, out: str, checkpoint: str) -> DataFrame:
     query = stream.writeStream.foreachBatch(LandingFileSink(spark, registry, out)) \
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
-    return spark.read.schema(LOG_DDL).parquet(f"{out}/file_log/batch=*")
+    logs = list(VersionedTables(spark, out, {}).step_locations("file_log").values())
+    if not logs:
+        return spark.createDataFrame([], LOG_DDL)
+    return spark.read.schema(LOG_DDL).parquet(*logs)
 
 
 def stream_summary(file_log: DataFrame) -> DataFrame:

@@ -137,7 +137,7 @@ def test_lake_run_report(spark, tables):
         delivered = sum(1 for r in classified if r.dataset == d)
         rejected = sum(1 for r in classified if r.dataset == d and r.status == "rejected")
         assert report[d] == (delivered, rejected, expected_rows[d])
-    working = spark.read.parquet(f"{root}/working").select("path").collect()
+    working = lake.lake_tables(spark, root).read("working").select("path").collect()
     assert sorted(p.path.replace("working/", "landing/", 1) for p in working) == \
         sorted(r.path for r in classified)
 

@@ -65,18 +65,19 @@ def test_drop_then_setup_starts_empty(spark, small):
 
 
 def test_bulk_load_binds_by_name_and_rejects_bad_ints(spark):
-    from shelfline.sources.processed import write_processed
+    from shelfline.sources.processed import ProcessedZone
     root = new_run_dir(spark, "test")
     staging = wh.open_staging(spark, root)
     wh.reset_staging(staging)
+    processed = ProcessedZone(spark, f"{root}/processed")
     rows = spark.createDataFrame([("0X1", 7, 5), ("", None, 0), (None, 8, None)],
                                  "isbn string, user_id int, rating int")
-    write_processed(rows, f"{root}/processed/ratings")
-    wh.bulk_load(spark, staging, f"{root}/processed", "ratings")
+    processed.write("ratings", rows)
+    wh.bulk_load(spark, staging, processed, "ratings")
     got = sorted((tuple(r) for r in staging.read("ratings").collect()), key=str)
     assert got == sorted([("0X1", 7, 5), ("", None, 0), (None, 8, None)], key=str)
     bad = spark.createDataFrame([("0X1", "seven", "5")], "isbn string, user_id string, rating string")
-    write_processed(bad, f"{root}/processed/ratings")
+    processed.write("ratings", bad)
     with pytest.raises(Exception):
-        wh.bulk_load(spark, staging, f"{root}/processed", "ratings")
+        wh.bulk_load(spark, staging, processed, "ratings")
     assert staging.read("ratings").count() == 3
