@@ -19,6 +19,7 @@ from shelfline.plans import cleaning
 from shelfline.plans.cleaning import is_explicit
 from shelfline.plans.datasets import load_registry
 from shelfline.plans.snapshot import DELIVERY, Snapshot
+from shelfline.sources.tables import new_run_dir
 
 TOP_BOOKS = 20
 HEAVY_SHARE = 0.01
@@ -79,17 +80,21 @@ def country_rating_summary(ratings: DataFrame, users_latest: DataFrame) -> DataF
         (F.sum("explicit_sum") / F.sum("explicit_n")).alias("mean_explicit"))
 
 
-def heavy_raters(ratings: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
+def heavy_raters(ratings: DataFrame, work: str, share: float = HEAVY_SHARE) -> DataFrame:
     """Raters holding at least ``share`` of all rows, with their exact share.
 
-    Per-rater counts are a partial aggregation; the total is one scalar.
+    One pass over the ratings: a partial aggregation to one row per rater (the NULL
+    rater included, for the total), written to ``work``; the total and the filter
+    then read that much smaller table.
     """
-    total = ratings.count()
+    counts = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    counts.write.parquet(f"{work}/rater_counts")
+    counts = ratings.sparkSession.read.parquet(f"{work}/rater_counts")
+    total = counts.agg(F.sum("n")).first()[0] or 0
     if total == 0:
         return ratings.sparkSession.createDataFrame([], "user_id INT, share DOUBLE")
-    counts = ratings.where(F.col("user_id").isNotNull()).groupBy("user_id").count()
-    return counts.where(F.col("count") >= F.lit(share * total)) \
-        .select("user_id", (F.col("count") / F.lit(float(total))).alias("share"))
+    return counts.where(F.col("user_id").isNotNull() & (F.col("n") >= F.lit(share * total))) \
+        .select("user_id", (F.col("n") / F.lit(float(total))).alias("share"))
 
 
 # ---------------------------------------------------------------- sketches
@@ -273,7 +278,7 @@ def country_rating_summary_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def heavy_raters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return heavy_raters(Snapshot(spark, tables_dir).kept_ratings())
+    return heavy_raters(Snapshot(spark, tables_dir).kept_ratings(), new_run_dir(spark, "reports"))
 
 
 def approx_distinct_isbns_per_delivery_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -78,7 +78,8 @@ def test_heavy_raters_share_bounds(spark):
     # Made-up ratings: one rater with half the rows, one just under one percent.
     rows = [("b", 1, 5)] * 500 + [("b", 2, 5)] * 9 + [("b", i, 5) for i in range(3, 494)]
     df = spark.createDataFrame(rows, "isbn string, user_id int, rating int")
-    got = {r.user_id: r.share for r in reports.heavy_raters(df).collect()}
+    from shelfline.sources.tables import new_run_dir
+    got = {r.user_id: r.share for r in reports.heavy_raters(df, new_run_dir(spark, "test")).collect()}
     assert set(got) == {1}
     assert abs(got[1] - 0.5) < 1e-9
 
