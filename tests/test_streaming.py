@@ -46,3 +46,20 @@ def test_landing_file_stream_matches_batch_rules(spark):
     assert got["users"][2] == records["users"]
     assert got["ratings"][2] <= records["ratings"]
     assert got["books"][2] <= records["books"]
+
+
+def test_landing_sink_applies_a_redone_batch_once(spark):
+    from shelfline.plans.datasets import load_registry
+    from shelfline.sources.tables import new_run_dir
+    from shelfline.sources.versioned import VersionedTables
+    tables = data_dir("sf0.001")
+    snap = Snapshot(spark, tables)
+    out = new_run_dir(spark, "test")
+    sink = files.LandingFileSink(spark, load_registry(snap.table("dataset_specs")), out)
+    batch = snap.table("landing_files")
+    sink(batch, 0)
+    sink(batch, 0)
+    fresh = VersionedTables(spark, out, {})
+    assert len(fresh.step_locations("file_log")) == 1
+    logs = spark.read.parquet(*fresh.step_locations("file_log").values())
+    assert logs.count() == logs.select("path").distinct().count()
