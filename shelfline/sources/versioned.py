@@ -62,9 +62,12 @@ class VersionedTables:
         tables grow.
         """
         if self._commits is None:
-            self._commits = [Commit(r.table_name, r.location, r.version, r.run_id, r.step)
-                             for r in self.log().select("table_name", "location", "version",
-                                                        "run_id", "step").collect()]
+            try:
+                rows = self.spark.read.schema(LOG_DDL).parquet(self.log_path) \
+                    .select("table_name", "location", "version", "run_id", "step").collect()
+            except AnalysisException:
+                rows = []  # no log yet: nothing committed
+            self._commits = [Commit(r.table_name, r.location, r.version, r.run_id, r.step) for r in rows]
         return self._commits
 
     def head(self, name: str) -> Commit | None:
