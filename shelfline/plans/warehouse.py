@@ -38,10 +38,9 @@ def open_staging(spark: SparkSession, root: str) -> VersionedTables:
 
 
 def reset_staging(staging: VersionedTables, names=TABLES) -> None:
-    """Drops the staging tables and recreates them empty."""
-    for name in names:
-        staging.drop(name)
-        staging.create_empty(name)
+    """Drops the staging tables and recreates them empty: each gets a new, empty
+    version, so nothing staged before is visible."""
+    staging.create_empty_tables(list(names), step="reset")
 
 
 def bulk_load(spark: SparkSession, staging: VersionedTables, processed: ProcessedZone, name: str) -> None:
@@ -56,9 +55,9 @@ def bulk_load(spark: SparkSession, staging: VersionedTables, processed: Processe
 
 def ensure_warehouse(warehouse: VersionedTables, names=TABLES) -> None:
     """Creates missing warehouse tables empty; existing tables keep their rows."""
-    for name in names:
-        if not warehouse.exists(name):
-            warehouse.create_empty(name)
+    missing = [name for name in names if not warehouse.exists(name)]
+    if missing:
+        warehouse.create_empty_tables(missing)
 
 
 def drop_warehouse(warehouse: VersionedTables, names=TABLES) -> dict[str, bool]:

@@ -25,6 +25,8 @@ from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 LOG_DDL = "table_name STRING, location STRING, version BIGINT, run_id STRING, step STRING, committed_at TIMESTAMP"
+# Location of a version that exists and holds no rows (nothing is written for it).
+EMPTY = ""
 
 
 @dataclass(frozen=True)
@@ -79,14 +81,20 @@ class VersionedTables:
         return {c.step for c in self.commits() if c.run_id == run_id}
 
     def _append_log(self, name: str, location: str | None, run_id: str | None, step: str | None) -> None:
-        head = self.head(name)
-        version = (head.version + 1) if head else 1
-        row = self.spark.createDataFrame(
-            [(name, location, version, run_id, step)],
+        self._append_logs([(name, location, run_id, step)])
+
+    def _append_logs(self, entries: list[tuple[str, str | None, str | None, str | None]]) -> None:
+        """Appends commit rows for several tables in one small write."""
+        commits = []
+        for name, location, run_id, step in entries:
+            head = self.head(name)
+            commits.append(Commit(name, location, (head.version + 1) if head else 1, run_id, step))
+        rows = self.spark.createDataFrame(
+            [(c.table_name, c.location, c.version, c.run_id, c.step) for c in commits],
             "table_name STRING, location STRING, version BIGINT, run_id STRING, step STRING") \
             .withColumn("committed_at", F.current_timestamp())
-        row.coalesce(1).write.mode("append").parquet(self.log_path)
-        self.commits().append(Commit(name, location, version, run_id, step))
+        rows.coalesce(1).write.mode("append").parquet(self.log_path)
+        self.commits().extend(commits)
 
     # ------------------------------------------------------------ tables
 
@@ -98,6 +106,8 @@ class VersionedTables:
         head = self.head(name)
         if head is None or head.location is None:
             raise LookupError(f"table {name} does not exist")
+        if head.location == EMPTY:
+            return self.spark.createDataFrame([], self.schemas[name])
         return self.spark.read.schema(self.schemas[name]).parquet(head.location)
 
     def commit(self, name: str, df: DataFrame, run_id: str | None = None, step: str | None = None) -> str:
@@ -133,8 +143,13 @@ class VersionedTables:
         read from there."""
         self._append_log(name, location, None, step or f"adopt:{name}")
 
-    def create_empty(self, name: str, run_id: str | None = None, step: str | None = None) -> str:
-        return self.commit(name, self.spark.createDataFrame([], self.schemas[name]), run_id, step)
+    def create_empty(self, name: str, run_id: str | None = None, step: str | None = None) -> None:
+        self.create_empty_tables([name], run_id, step)
+
+    def create_empty_tables(self, names, run_id: str | None = None, step: str | None = None) -> None:
+        """Makes each of ``names`` a new, empty table (dropping what it held), in one commit
+        write; an empty version needs no data files."""
+        self._append_logs([(name, EMPTY, run_id, step or f"create:{name}") for name in names])
 
     def drop(self, name: str) -> bool:
         """Removes ``name`` from the current tables; returns whether it existed.
