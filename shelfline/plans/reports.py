@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.functions.keys import isbn_normal_form
+from shelfline.functions.keys import batch_day, isbn_normal_form
 from shelfline.operators.keys import distinct_keys, drop_referenced, key_violations, keep_referenced
 from shelfline.operators.latest import latest_rows
 from shelfline.plans import cleaning
@@ -376,3 +376,17 @@ def publisher_rating_summary_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 def rater_activity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rater_activity(Snapshot(spark, tables_dir).kept_ratings(["landed_at"]))
+
+
+def rater_history(ratings: DataFrame) -> DataFrame:
+    """Per rater and batch day of kept ratings: ratings and the share that are implicit,
+    to spot bulk imports (many implicit ratings on one day)."""
+    day = batch_day("src_file")
+    return ratings.where(F.col("user_id").isNotNull()).withColumn("batch_day", day) \
+        .groupBy("user_id", "batch_day").agg(
+            F.count(F.lit(1)).alias("ratings"),
+            (F.count(F.when(F.col("rating") == 0, 1)) / F.count(F.lit(1))).alias("implicit_share"))
+
+
+def rater_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rater_history(Snapshot(spark, tables_dir).kept_ratings(["src_file"]))

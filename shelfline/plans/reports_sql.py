@@ -218,3 +218,10 @@ SELECT l.publisher, count(DISTINCT r.isbn) AS rated_books, count(*) AS ratings,
 FROM clean_ratings r LEFT JOIN latest_books l ON r.isbn = l.isbn
 GROUP BY l.publisher
 """
+
+RATER_HISTORY_SQL = f"""
+WITH {KEPT_BOOKS}, {CLEAN_RATINGS}
+SELECT user_id, try_strptime(split_part(src_file, '/', 3), '%Y-%m-%d')::DATE AS batch_day,
+       count(*) AS ratings, count(*) FILTER (WHERE rating = 0) / count(*) AS implicit_share
+FROM clean_ratings WHERE user_id IS NOT NULL GROUP BY ALL
+"""

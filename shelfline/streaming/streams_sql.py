@@ -22,3 +22,13 @@ SELECT batch_day, count(DISTINCT (src_file, landed_at)) AS deliveries,
        count(*) FILTER (WHERE late) AS late_rows
 FROM flagged GROUP BY batch_day
 """
+
+LATE_RATING_DELIVERIES_SQL = """
+WITH d AS (
+  SELECT src_file, landed_at,
+         coalesce(landed_at >= CAST(try_strptime(split_part(src_file, '/', 3), '%Y-%m-%d')::DATE AS TIMESTAMP)
+                  + INTERVAL 48 HOUR, false) AS late
+  FROM rating_rows
+)
+SELECT src_file, landed_at, count(*) AS late_rows FROM d WHERE late GROUP BY src_file, landed_at
+"""

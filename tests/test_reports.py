@@ -36,6 +36,7 @@ CASES = [
     (reports.staging_key_audit_job, sql.STAGING_KEY_AUDIT_SQL, ["dataset", "key_value", "row_count"]),
     (reports.ratings_against_warehouse_books_job, sql.RATINGS_AGAINST_WAREHOUSE_BOOKS_SQL,
      ["isbn", "user_id", "rating"]),
+    (reports.rater_history_job, sql.RATER_HISTORY_SQL, ["user_id", "batch_day", "ratings", "implicit_share"]),
     (reports.publisher_rating_summary_job, sql.PUBLISHER_RATING_SUMMARY_SQL,
      ["publisher", "rated_books", "ratings", "explicit", "mean_explicit"]),
 ]

@@ -17,6 +17,7 @@ CASES = [
     (deliveries.ratings_stream_clean_job, sql.RATINGS_STREAM_CLEAN_SQL, ["isbn", "user_id", "rating", "landed_at"]),
     (deliveries.daily_rating_intake_job, sql.DAILY_RATING_INTAKE_SQL,
      ["batch_day", "deliveries", "on_time_rows", "late_rows"]),
+    (deliveries.late_rating_deliveries_job, sql.LATE_RATING_DELIVERIES_SQL, ["src_file", "landed_at", "late_rows"]),
 ]
 
 
