@@ -17,8 +17,8 @@ from shelfline.plans import cleaning
 from shelfline.plans.datasets import BOOKS, RATINGS, load_registry
 from shelfline.plans.lake import lake_tables, promote
 from shelfline.plans.snapshot import Snapshot
-from shelfline.plans.warehouse import (TABLES, bulk_load, ensure_warehouse, open_staging, reset_staging,
-                                       row_counts, seeded_warehouse)
+from shelfline.plans.warehouse import (TABLES, bulk_load, ensure_warehouse, load_staging, open_staging,
+                                       publish_all, reset_staging, row_counts, seeded_warehouse)
 from shelfline.sources import zones
 from shelfline.sources.processed import ProcessedZone, read_processed, write_processed
 from shelfline.sources.tables import new_run_dir
@@ -168,8 +168,13 @@ def insert_select_append_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- warehouse steps
 
 def staging_reset_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Staging tables after a reset: all three exist and are empty."""
-    staging = open_staging(spark, new_run_dir(spark, "lake"))
+    """Staging loaded with this snapshot's cleaned batches, then reset twice: all three
+    tables exist and are empty, whatever they held."""
+    root = new_run_dir(spark, "lake")
+    processed = ProcessedZone(spark, f"{root}/processed")
+    publish_all(spark, Snapshot(spark, tables_dir), processed)
+    staging = open_staging(spark, root)
+    load_staging(spark, staging, processed)
     reset_staging(staging)
     reset_staging(staging)
     return row_counts(staging)
