@@ -42,6 +42,13 @@ def drop_referenced(child: DataFrame, parent: DataFrame, keys: Sequence[str]) ->
     return child.join(distinct_keys(parent, keys), list(keys), "left_anti")
 
 
+def append_rows(target: DataFrame, staged: DataFrame) -> DataFrame:
+    """Every target row plus every staged row (UNION ALL), staged columns bound by name
+    and cast to the target's types."""
+    staged = staged.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in target.schema.fields])
+    return target.unionByName(staged)
+
+
 def upsert(target: DataFrame, staged: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Delete-then-insert merge of ``staged`` into ``target`` on ``keys``.
 
@@ -51,10 +58,8 @@ def upsert(target: DataFrame, staged: DataFrame, keys: Sequence[str]) -> DataFra
     never match, so they pile up on both sides. Columns keep the target's order and
     staged columns are cast to the target's types.
     """
-    staged = staged.select([F.col(f.name).cast(f.dataType).alias(f.name)
-                            for f in target.schema.fields])
     kept = drop_referenced(target, staged, keys).select(*target.columns)
-    return kept.unionByName(staged)
+    return append_rows(kept, staged)
 
 
 def key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.rules import lenient_int, null_outside, replace_text, split_parts
-from shelfline.operators.keys import distinct_keys, drop_referenced, keep_referenced
+from shelfline.operators.filters import drop_sentinel, keep_below
+from shelfline.operators.keys import append_rows, distinct_keys, drop_referenced, keep_referenced
 from shelfline.plans import cleaning
 from shelfline.plans.datasets import BOOKS, RATINGS, load_registry
 from shelfline.plans.lake import lake_tables, promote
@@ -58,23 +59,22 @@ def staging_bulk_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def zone_manifest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landing zone's listed files: delivery name, path below it and size."""
-    files = Snapshot(spark, tables_dir).table("landing_files")
-    return zones.in_zone(files, zones.LANDING).where(zones.listed(files)).select("name", "file", "length")
+    return zones.manifest(Snapshot(spark, tables_dir).table("landing_files"), zones.LANDING)
 
 
 def manifest_allowlist_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listed landing files whose delivery name is registered exactly."""
     snap = Snapshot(spark, tables_dir)
     registry = load_registry(snap.table("dataset_specs"))
-    return zones.delivered(snap.table("landing_files"), registry).select("name", "file", "length")
+    return zones.allowed(zones.manifest(snap.table("landing_files"), zones.LANDING),
+                         [s.file_name for s in registry])
 
 
 def datasets_present_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registered delivery names that have at least one listed landing file."""
     snap = Snapshot(spark, tables_dir)
-    files = snap.table("landing_files")
-    names = zones.in_zone(files, zones.LANDING).where(zones.listed(files)).select("name")
-    return names.intersect(snap.table("dataset_specs").select(F.col("file_name").alias("name")))
+    registry = load_registry(snap.table("dataset_specs"))
+    return zones.present(zones.manifest(snap.table("landing_files"), zones.LANDING), registry)
 
 
 def zone_promote_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,13 +94,14 @@ def cast_year_int_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def filter_year_nonzero_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = Snapshot(spark, tables_dir).table("book_rows")
-    return rows.select("isbn", lenient_int("pub_year").alias("pub_year")).where(F.col("pub_year") != 0)
+    return drop_sentinel(rows.select("isbn", lenient_int("pub_year").alias("pub_year")), "pub_year",
+                         cleaning.YEAR_SENTINEL)
 
 
 def filter_year_before_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = Snapshot(spark, tables_dir).table("book_rows")
-    return rows.select("isbn", lenient_int("pub_year").alias("pub_year")) \
-        .where(F.col("pub_year") < cleaning.YEAR_BEFORE)
+    return keep_below(rows.select("isbn", lenient_int("pub_year").alias("pub_year")), "pub_year",
+                      cleaning.YEAR_BEFORE)
 
 
 def replace_publisher_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,7 +163,7 @@ def delete_matching_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def insert_select_append_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Warehouse books with every cleaned book appended, duplicates kept."""
     snap = Snapshot(spark, tables_dir)
-    return snap.table("wh_books").unionByName(snap.kept_books())
+    return append_rows(snap.table("wh_books"), snap.kept_books())
 
 
 # ---------------------------------------------------------------- warehouse steps

@@ -52,6 +52,22 @@ def listed(files: DataFrame) -> Column:
     return (F.col("length") > 0) & ~F.col("hidden")
 
 
+def manifest(files: DataFrame, zone: str) -> DataFrame:
+    """The zone's listed files: delivery name, path below it and size."""
+    return in_zone(files, zone).where(listed(files)).select("name", "file", "length")
+
+
+def allowed(manifest_rows: DataFrame, names: list[str]) -> DataFrame:
+    """Manifest rows whose delivery name is exactly one of ``names``."""
+    return manifest_rows.where(F.col("name").isin(names))
+
+
+def present(manifest_rows: DataFrame, registry: list[FileSpec]) -> DataFrame:
+    """Registered delivery names that have at least one listed file."""
+    names = manifest_rows.sparkSession.createDataFrame([(s.file_name,) for s in registry], "name STRING")
+    return manifest_rows.select("name").intersect(names)
+
+
 def pending_files(files: DataFrame) -> DataFrame:
     """Landing files with no copy (same path below the zone) in the working zone."""
     landing = in_zone(files, LANDING).where(listed(files))
