@@ -1,10 +1,11 @@
 """Key-based relational operators: referential filters, upserts and key audits.
 
 All of them are joins or aggregations on key columns, so Spark shuffles on the key
-and Catalyst chooses broadcast or sort-merge by size. Hot keys (a single rater or
-book holding a large share of the rows) are left to adaptive execution, which splits
-skewed sort-merge join partitions at run time; aggregations pre-aggregate per map
-task before the shuffle, so a hot key never meets an unbounded group in one task.
+and Catalyst chooses broadcast or sort-merge by size. Joins read distinct keys on the
+build side; hot keys on the probe side (a single rater or book holding a large share
+of the rows) are salted over several tasks when the caller names them. Aggregations
+pre-aggregate per map task before the shuffle, so a hot key never meets an
+unbounded group in one task.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.operators.skew import salted_join
+
 
 def _not_null(cols: Sequence[str]) -> Column:
     return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
@@ -25,21 +28,29 @@ def distinct_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.select(*keys).where(_not_null(keys)).distinct()
 
 
-def keep_referenced(child: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _key_join(child: DataFrame, parent: DataFrame, keys: Sequence[str], how: str, hot: list | None) -> DataFrame:
+    build = distinct_keys(parent, keys)
+    if hot and len(keys) == 1:
+        return salted_join(child, build, keys[0], hot, how)
+    return child.join(build, list(keys), how)
+
+
+def keep_referenced(child: DataFrame, parent: DataFrame, keys: Sequence[str], hot: list | None = None) -> DataFrame:
     """Rows of ``child`` whose key equals a key of ``parent`` exactly.
 
     A semi join: each child row appears at most once however many parent rows match,
     repeated child rows all stay, and NULL keys never match. The parent side is
-    reduced to distinct keys first; that aggregation's shuffle already partitions it
-    by key, so the join adds no exchange on that side.
+    reduced to distinct keys first. ``hot`` names keys holding a large share of the
+    child's rows; their rows are salted over several tasks (see
+    :mod:`shelfline.operators.skew`).
     """
-    return child.join(distinct_keys(parent, keys), list(keys), "left_semi")
+    return _key_join(child, parent, keys, "left_semi", hot)
 
 
-def drop_referenced(child: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:
+def drop_referenced(child: DataFrame, parent: DataFrame, keys: Sequence[str], hot: list | None = None) -> DataFrame:
     """Rows of ``child`` whose key matches no key of ``parent``; NULL keys never match,
-    so child rows with a NULL key are kept."""
-    return child.join(distinct_keys(parent, keys), list(keys), "left_anti")
+    so child rows with a NULL key are kept. ``hot`` as in :func:`keep_referenced`."""
+    return _key_join(child, parent, keys, "left_anti", hot)
 
 
 def append_rows(target: DataFrame, staged: DataFrame) -> DataFrame:
@@ -49,16 +60,17 @@ def append_rows(target: DataFrame, staged: DataFrame) -> DataFrame:
     return target.unionByName(staged)
 
 
-def upsert(target: DataFrame, staged: DataFrame, keys: Sequence[str]) -> DataFrame:
+def upsert(target: DataFrame, staged: DataFrame, keys: Sequence[str], hot: list | None = None) -> DataFrame:
     """Delete-then-insert merge of ``staged`` into ``target`` on ``keys``.
 
     Every target row whose key equals a staged key is removed, then every staged row
     is added. Whole rows are replaced, never merged column by column; one staged key
     removes all target rows with that key; repeated staged rows all stay; NULL keys
     never match, so they pile up on both sides. Columns keep the target's order and
-    staged columns are cast to the target's types.
+    staged columns are cast to the target's types. ``hot`` names keys holding a large
+    share of the target's rows, to be salted in the delete step.
     """
-    kept = drop_referenced(target, staged, keys).select(*target.columns)
+    kept = drop_referenced(target, staged, keys, hot).select(*target.columns)
     return append_rows(kept, staged)
 
 

@@ -147,7 +147,7 @@ def ratings_semi_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered rating rows whose ISBN names a kept book, as delivered."""
     snap = Snapshot(spark, tables_dir)
     rows = snap.table("rating_rows")
-    return keep_referenced(rows, snap.kept_books(), ["isbn"]).select(*rows.columns)
+    return keep_referenced(rows, snap.kept_books(), ["isbn"], snap.hot("rating_rows", "isbn")).select(*rows.columns)
 
 
 def distinct_isbn_job(spark: SparkSession, tables_dir: str) -> DataFrame:

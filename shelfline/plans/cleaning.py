@@ -68,9 +68,11 @@ def type_ratings(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
                       strict_int("rating").alias("rating"), *carry)
 
 
-def clean_ratings(raw: DataFrame, books: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Ratings whose ISBN equals, exactly as text, an ISBN of ``books``."""
-    return type_ratings(keep_referenced(raw, books, ["isbn"]), carry)
+def clean_ratings(raw: DataFrame, books: DataFrame, carry: Sequence[str] = (),
+                  hot_isbns: list | None = None) -> DataFrame:
+    """Ratings whose ISBN equals, exactly as text, an ISBN of ``books``; ``hot_isbns``
+    (books rated very often) are salted across tasks."""
+    return type_ratings(keep_referenced(raw, books, ["isbn"], hot_isbns), carry)
 
 
 def is_explicit(rating: Column | str = "rating") -> Column:

@@ -258,7 +258,8 @@ def ratings_against_warehouse_books(snap: Snapshot) -> DataFrame:
     key set, not the merged rows.
     """
     keys = snap.table("wh_books").select("isbn").unionByName(snap.kept_books().select("isbn"))
-    return cleaning.type_ratings(keep_referenced(snap.table("rating_rows"), keys, ["isbn"]))
+    return cleaning.type_ratings(keep_referenced(snap.table("rating_rows"), keys, ["isbn"],
+                                                 snap.hot("rating_rows", "isbn")))
 
 
 # ---------------------------------------------------------------- jobs

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfline.operators.skew import hot_keys
 from shelfline.plans import cleaning
 from shelfline.sources.tables import read_table, table_path
 
@@ -22,6 +23,13 @@ class Snapshot:
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.tables_dir = tables_dir
+        self._hot: dict[tuple[str, str], list] = {}
+
+    def hot(self, table: str, key: str) -> list:
+        """Values of ``key`` holding a large share of ``table``'s rows (sampled once)."""
+        if (table, key) not in self._hot:
+            self._hot[(table, key)] = hot_keys(self.table(table), key)
+        return self._hot[(table, key)]
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
@@ -36,4 +44,5 @@ class Snapshot:
         return cleaning.clean_users(self.table("user_rows"), carry)
 
     def kept_ratings(self, carry: Sequence[str] = ()) -> DataFrame:
-        return cleaning.clean_ratings(self.table("rating_rows"), self.kept_books(), carry)
+        return cleaning.clean_ratings(self.table("rating_rows"), self.kept_books(), carry,
+                                      self.hot("rating_rows", "isbn"))

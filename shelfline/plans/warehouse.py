@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.operators.keys import upsert
+from shelfline.operators.skew import hot_keys
 from shelfline.plans.cleaning_jobs import publish_books, publish_ratings, publish_users
 from shelfline.plans.datasets import DATASETS, WAREHOUSE_DDL
 from shelfline.plans.snapshot import Snapshot
@@ -68,7 +69,9 @@ def upsert_table(warehouse: VersionedTables, name: str, staged: DataFrame,
                  keys=None, run_id: str | None = None, step: str | None = None) -> None:
     """Publishes ``upsert(current, staged, keys)`` as the next version of ``name``."""
     keys = list(keys or DATASETS[name].key)
-    merged = upsert(warehouse.read(name), staged, keys)
+    target = warehouse.read(name)
+    hot = hot_keys(target, keys[0]) if len(keys) == 1 else None
+    merged = upsert(target, staged, keys, hot)
     warehouse.commit(name, merged, run_id=run_id, step=step or f"upsert:{name}")
 
 

@@ -84,3 +84,21 @@ def test_cleaning_plans_have_no_python_and_books_no_shuffle(spark, small):
     assert "LeftSemi" in ratings_plan
     for plan in (books_plan, ratings_plan):
         assert "Python" not in plan
+
+
+def test_salted_joins_equal_plain_joins(spark):
+    """Made-up rows where one key holds a third of the child: salting changes nothing
+    in the result, only the partitioning."""
+    from shelfline.operators.keys import drop_referenced, keep_referenced
+    from shelfline.operators.skew import hot_keys
+    child = spark.range(3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("HOT")).when(F.col("id") % 7 == 0, F.lit(None))
+        .otherwise(F.concat(F.lit("k"), (F.col("id") % 40).cast("string"))).alias("isbn"),
+        (F.col("id") % 5).alias("v"))
+    parent = spark.createDataFrame([("HOT",), ("k1",), ("k2",), ("k2",), (None,)], "isbn string")
+    hot = hot_keys(child, "isbn", share=0.01, fraction=1.0)
+    assert "HOT" in hot
+    for op in (keep_referenced, drop_referenced):
+        plain = sorted(map(tuple, op(child, parent, ["isbn"]).collect()), key=str)
+        salted = sorted(map(tuple, op(child, parent, ["isbn"], hot).collect()), key=str)
+        assert plain == salted
