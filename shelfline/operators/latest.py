@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.operators.skew import SALT, replicate, salt, salted_join
+
 
 def latest_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per non-NULL key: the greatest by ``order`` (compared left to right,
@@ -29,7 +31,8 @@ def latest_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
 
 
 def apply_in_order(target: DataFrame, deliveries: DataFrame, keys: Sequence[str],
-                   order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+                   order: Sequence[str], columns: Sequence[str], hot: list | None = None,
+                   target_hot: list | None = None) -> DataFrame:
     """Final table after upserting every delivery into ``target`` in ``order``.
 
     ``deliveries`` holds cleaned rows of all deliveries with the ``order`` columns
@@ -39,12 +42,19 @@ def apply_in_order(target: DataFrame, deliveries: DataFrame, keys: Sequence[str]
     Deliveries are read twice: once for the last delivery per key, once by a left
     join that keeps the rows of that delivery together with every NULL-key row.
     Order columns compare NULL-safely, so a delivery whose batch day is unknown
-    still wins or loses as one.
+    still wins or loses as one. ``hot`` and ``target_hot`` name keys holding a large
+    share of the deliveries' or the target's rows; those are salted across tasks
+    (single-column keys).
     """
     keyed = _not_null(keys)
     last = deliveries.where(keyed).groupBy(*keys).agg(F.max(F.struct(*order)).alias("_last"))
-    d, lt = deliveries.alias("_d"), last.alias("_l")
+    salted = bool(hot) and len(keys) == 1
+    d_src = salt(deliveries, keys[0], hot) if salted else deliveries
+    l_src = replicate(last, keys[0], hot) if salted else last
+    d, lt = d_src.alias("_d"), l_src.alias("_l")
     match = [F.col(f"_d.{k}") == F.col(f"_l.{k}") for k in keys]
+    if salted:
+        match.append(F.col(f"_d.{SALT}") == F.col(f"_l.{SALT}"))
     match += [F.col(f"_d.{c}").eqNullSafe(F.col(f"_l._last.{c}")) for c in order]
     cond = match[0]
     for m in match[1:]:
@@ -52,8 +62,11 @@ def apply_in_order(target: DataFrame, deliveries: DataFrame, keys: Sequence[str]
     staged = d.join(lt, cond, "left") \
         .where(~_not_null([f"_d.{k}" for k in keys]) | F.col("_l._last").isNotNull()) \
         .select([F.col(f"_d.{c}").alias(c) for c in columns])
-    untouched = target.join(last.select(*keys), list(keys), "left_anti").select(*columns)
-    return untouched.unionByName(staged)
+    if len(keys) == 1:
+        untouched = salted_join(target, last.select(*keys), keys[0], target_hot or [], "left_anti")
+    else:
+        untouched = target.join(last.select(*keys), list(keys), "left_anti")
+    return untouched.select(*columns).unionByName(staged)
 
 
 def _not_null(cols: Sequence[str]) -> Column:

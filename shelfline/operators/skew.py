@@ -37,15 +37,35 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE, fraction: float
     return [r[0] for r in rows]
 
 
-def salted_join(probe: DataFrame, keys: DataFrame, key: str, hot: list, how: str,
-                salts: int = SALTS) -> DataFrame:
-    """``probe.join(keys, key, how)`` for a build side of distinct keys (semi, anti or
-    left join), with the ``hot`` keys split over ``salts`` tasks."""
-    if not hot:
-        return probe.join(keys, [key], how)
-    is_hot = F.col(key).isin(hot)
-    row_hash = F.xxhash64(*[F.col(c) for c in probe.columns])
-    salted = probe.withColumn(SALT, F.when(is_hot, F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)).cast("int"))
+def salt(df: DataFrame, key: str, hot: list, salts: int = SALTS) -> DataFrame:
+    """Adds ``_salt``: a hash of the row, modulo ``salts``, for hot keys; 0 otherwise."""
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+    value = F.when(F.col(key).isin(hot), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0))
+    return df.withColumn(SALT, value.cast("int"))
+
+
+def replicate(df: DataFrame, key: str, hot: list, salts: int = SALTS) -> DataFrame:
+    """Adds ``_salt``: every salt for hot keys (one row each), 0 otherwise."""
     every = F.sequence(F.lit(0), F.lit(salts - 1))
-    replicated = keys.withColumn(SALT, F.explode(F.when(is_hot, every).otherwise(F.array(F.lit(0)))))
-    return salted.join(replicated, [key, SALT], how).drop(SALT)
+    return df.withColumn(SALT, F.explode(F.when(F.col(key).isin(hot), every).otherwise(F.array(F.lit(0)))))
+
+
+def salted_join(probe: DataFrame, keys: DataFrame, key: str, hot: list, how: str,
+                condition=None, salts: int = SALTS) -> DataFrame:
+    """``probe`` joined with a build side of distinct keys (semi, anti or left join),
+    with the ``hot`` keys split over ``salts`` tasks.
+
+    ``condition`` optionally adds a predicate over columns whose names differ between
+    the two sides; it needs a semi or anti join.
+    """
+    if condition is None:
+        if not hot:
+            return probe.join(keys, [key], how)
+        return salt(probe, key, hot, salts).join(replicate(keys, key, hot, salts), [key, SALT], how).drop(SALT)
+    p, b = probe.alias("_p"), keys.alias("_b")
+    if hot:
+        p, b = salt(probe, key, hot, salts).alias("_p"), replicate(keys, key, hot, salts).alias("_b")
+    cond = F.col(f"_p.{key}") == F.col(f"_b.{key}")
+    if hot:
+        cond = cond & (F.col(f"_p.{SALT}") == F.col(f"_b.{SALT}"))
+    return p.join(b, cond & condition, how).select(*[F.col(f"_p.{c}") for c in probe.columns])

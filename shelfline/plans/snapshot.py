@@ -8,6 +8,7 @@ snapshot and derive everything else from it with Spark.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,3 +47,12 @@ class Snapshot:
     def kept_ratings(self, carry: Sequence[str] = ()) -> DataFrame:
         return cleaning.clean_ratings(self.table("rating_rows"), self.kept_books(), carry,
                                       self.hot("rating_rows", "isbn"))
+
+    def hot_rater_ids(self) -> list[int]:
+        """Rater ids holding a large share of the delivered ratings, as integers."""
+        ids = []
+        for v in self.hot("rating_rows", "user_id"):
+            text = v.strip()
+            if re.fullmatch(r"[+-]?[0-9]+", text) and -2 ** 31 <= int(text) < 2 ** 31:
+                ids.append(int(text))
+        return ids

@@ -44,3 +44,14 @@ def test_delivery_with_unknown_order_is_not_lost(spark):
                                        "k int, v string, seq int")
     got = sorted(map(tuple, apply_in_order(target, deliveries, ["k"], ["seq"], ["k", "v"]).collect()))
     assert got == [(1, "b"), (5, "x"), (5, "y")]
+
+
+def test_salted_ordered_upsert_equals_plain(spark):
+    """Made-up deliveries where one key holds most rows: salting keeps the result."""
+    from shelfline.operators.latest import apply_in_order
+    target = spark.createDataFrame([(1, "t1"), (1, "t1b"), (2, "t2"), (None, "tn")], "k int, v string")
+    rows = [(1, f"a{i}", i % 3) for i in range(200)] + [(2, "b", 1), (None, "n", 2), (3, "c", None)]
+    deliveries = spark.createDataFrame(rows, "k int, v string, seq int")
+    plain = apply_in_order(target, deliveries, ["k"], ["seq"], ["k", "v"])
+    salted = apply_in_order(target, deliveries, ["k"], ["seq"], ["k", "v"], hot=[1], target_hot=[1])
+    assert sorted(map(tuple, plain.collect()), key=str) == sorted(map(tuple, salted.collect()), key=str)
