@@ -10,7 +10,8 @@ and the build side carries every hot key once per salt. The join then runs on
 Hot keys are estimated from a sample of the key column. The estimate only decides
 which keys get salted, never the result, so a missed or extra hot key costs speed,
 not correctness. At most ``1 / share`` keys can reach the share, which bounds the
-extra build rows at ``SALTS / share``.
+extra build rows at ``SALTS / share``. Keys with fewer than ``MIN_HOT_ROWS`` rows fit
+one task comfortably and are left alone.
 """
 
 from __future__ import annotations
@@ -21,16 +22,19 @@ from pyspark.sql import functions as F
 SALTS = 16
 HOT_SHARE = 0.001
 SAMPLE_FRACTION = 0.01
+# A key is worth splitting only when its rows would weigh on one task.
+MIN_HOT_ROWS = 1_000_000
 SALT = "_salt"
 
 
 def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE, fraction: float = SAMPLE_FRACTION,
-             seed: int = 11) -> list:
-    """Non-NULL values of ``key`` estimated to hold at least ``share`` of the rows."""
+             min_rows: int = MIN_HOT_ROWS, seed: int = 11) -> list:
+    """Non-NULL values of ``key`` estimated to hold at least ``share`` of the rows and
+    at least ``min_rows`` rows. Tables too small to hold such a key are not sampled."""
     total = df.count()
-    if total == 0:
+    if total == 0 or total < min_rows:
         return []
-    least = max(2.0, share * total * fraction)
+    least = max(2.0, share * total * fraction, min_rows * fraction)
     sample = df.select(key).where(F.col(key).isNotNull()).sample(fraction=fraction, seed=seed)
     rows = sample.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least) \
         .orderBy(F.desc("n")).limit(int(1 / share)).collect()

@@ -96,7 +96,8 @@ def test_salted_joins_equal_plain_joins(spark):
         .otherwise(F.concat(F.lit("k"), (F.col("id") % 40).cast("string"))).alias("isbn"),
         (F.col("id") % 5).alias("v"))
     parent = spark.createDataFrame([("HOT",), ("k1",), ("k2",), ("k2",), (None,)], "isbn string")
-    hot = hot_keys(child, "isbn", share=0.01, fraction=1.0)
+    hot = hot_keys(child, "isbn", share=0.01, fraction=1.0, min_rows=0)
+    assert hot_keys(child, "isbn", share=0.01, fraction=1.0) == []  # too small to need salting
     assert "HOT" in hot
     for op in (keep_referenced, drop_referenced):
         plain = sorted(map(tuple, op(child, parent, ["isbn"]).collect()), key=str)
