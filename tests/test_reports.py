@@ -1,4 +1,3 @@
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
