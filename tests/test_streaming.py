@@ -1,7 +1,6 @@
 import pytest
 from pyspark.sql import functions as F
 
-
 from shelfline.plans import replay_sql
 from shelfline.plans.snapshot import Snapshot
 from shelfline.streaming import deliveries, files
