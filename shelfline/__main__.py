@@ -1,7 +1,7 @@
 """Runs one job over a snapshot and writes its result as Parquet.
 
     python -m shelfline JOB TABLES_DIR OUT_DIR
-    spark-submit --py-files shelfline.zip -m shelfline JOB TABLES_DIR OUT_DIR
+    spark-submit --py-files shelfline.zip shelfline/__main__.py JOB TABLES_DIR OUT_DIR
 
 The session comes from the environment (spark-defaults, spark-submit options);
 ``spark.checkpoint.dir`` must name a folder every executor can reach. ``OUT_DIR``
