@@ -7,7 +7,8 @@ batch id; a batch redone after a restart is skipped once committed, and an attem
 that stopped before committing is never read, so each file counts exactly once. A ratings file is
 checked against the books of accepted books files that landed no later than it;
 the stream keeps a small index (ISBN, landing time) of the books it has accepted
-for that. A per-file log records each file's dataset, status and rows written; the
+for that, compacted each batch to one row per ISBN. A per-file log records each
+file's dataset, status and rows written; the
 rejected files are that log's side output.
 """
 
@@ -37,6 +38,8 @@ class LandingFileSink:
         self.registry = registry
         self.out = out.rstrip("/")
         self.log = VersionedTables(spark, self.out, {})
+        # Earliest landing time of each ISBN of accepted books, compacted every batch.
+        self.index = VersionedTables(spark, f"{self.out}/index", {"book_index": INDEX_DDL})
 
     def _parsed(self, files: DataFrame, dataset: str) -> DataFrame:
         raw = delimited.bind(delimited.parsed(files.select("path", "body", "sep")), DATASETS[dataset])
@@ -62,14 +65,17 @@ class LandingFileSink:
             raw = self._parsed(ok.where(F.col("dataset") == name), name)
             if name == "books":
                 clean = cleaning.clean_books(raw, ["path", "file_landed"])
-                index = self._new("book_index", batch_id)
-                clean.where(F.col("isbn").isNotNull()).select("isbn", "file_landed").write.parquet(index)
-                self.log.record("book_index", index, step=step)
+                batch_books = clean.where(F.col("isbn").isNotNull()).select("isbn", "file_landed")
+                if self.index.exists("book_index"):
+                    batch_books = batch_books.unionByName(self.index.read("book_index"))
+                # The minimum makes a redone batch harmless.
+                self.index.commit("book_index", batch_books.groupBy("isbn").agg(
+                    F.min("file_landed").alias("file_landed")), step=step)
             elif name == "users":
                 clean = cleaning.clean_users(raw, ["path"])
             else:
-                books = self.spark.read.schema(INDEX_DDL).parquet(*self.log.step_locations("book_index").values()) \
-                    .groupBy("isbn").agg(F.min("file_landed").alias("book_landed"))
+                books = self.index.read("book_index").select("isbn", F.col("file_landed").alias("book_landed")) \
+                    if self.index.exists("book_index") else self.spark.createDataFrame([], "isbn STRING, book_landed TIMESTAMP_NTZ")
                 kept = raw.alias("r").join(
                     books.alias("b"),
                     (F.col("r.isbn") == F.col("b.isbn")) & (F.col("b.book_landed") <= F.col("r.file_landed")),

@@ -63,3 +63,24 @@ def test_landing_sink_applies_a_redone_batch_once(spark):
     assert len(fresh.step_locations("file_log")) == 1
     logs = spark.read.parquet(*fresh.step_locations("file_log").values())
     assert logs.count() == logs.select("path").distinct().count()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_landing_file_stream_rows_equal_batch_form(spark, scale):
+    from shelfline.plans import cleaning
+    from shelfline.plans.datasets import load_registry
+    from shelfline.sources import zones
+    tables = data_dir(scale)
+    snap = Snapshot(spark, tables)
+    landing = snap.table("landing_files")
+    reg = load_registry(snap.table("dataset_specs"))
+    landed = landing.select("path", F.col("modified_at").alias("file_landed"))
+    books = cleaning.clean_books(zones.scan_dataset(landing, reg, "books").join(landed, "path"), ["file_landed"])
+    users = cleaning.clean_users(zones.scan_dataset(landing, reg, "users"))
+    first = books.where(F.col("isbn").isNotNull()).groupBy("isbn").agg(F.min("file_landed").alias("book_landed"))
+    ratings = zones.scan_dataset(landing, reg, "ratings").join(landed, "path").alias("r").join(
+        first.alias("b"), (F.col("r.isbn") == F.col("b.isbn")) & (F.col("b.book_landed") <= F.col("r.file_landed")),
+        "left_semi")
+    want = {"books": books.count(), "users": users.count(), "ratings": ratings.count()}
+    got = {r.dataset: r.rows_written for r in files.landing_file_stream_job(spark, tables).collect()}
+    assert got == {d: n for d, n in want.items() if d in got}
