@@ -101,3 +101,11 @@ def test_rater_activity(spark, medium):
         r = got[uid]
         assert (r.ratings, r.explicit, r.implicit, r.first_landed, r.last_landed) == (n, ex, im, first, last)
         assert abs(r.books_estimate - books) <= max(1, 0.05 * books)
+
+
+def test_summary_scans_only_needed_columns(spark, small):
+    df = reports.book_rating_summary_job(spark, small)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<isbn:string,rating:string>" in plan
+    assert "PushedFilters: [IsNotNull(isbn)]" in plan
