@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.plans import building_blocks, cleaning_jobs, lake, model, quarantine, replay, reports, warehouse
-from shelfline.streaming import deliveries, files
+from shelfline.streaming import deliveries, files, first_arrival
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -20,6 +20,6 @@ def _jobs_of(module, suffix: str = "_job") -> dict[str, Job]:
 def all_jobs() -> dict[str, Job]:
     jobs: dict[str, Job] = {}
     for module in (cleaning_jobs, quarantine, reports, warehouse, lake, replay, model, building_blocks,
-                   deliveries, files):
+                   deliveries, files, first_arrival):
         jobs.update(_jobs_of(module))
     return jobs

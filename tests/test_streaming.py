@@ -84,3 +84,30 @@ def test_landing_file_stream_rows_equal_batch_form(spark, scale):
     want = {"books": books.count(), "users": users.count(), "ratings": ratings.count()}
     got = {r.dataset: r.rows_written for r in files.landing_file_stream_job(spark, tables).collect()}
     assert got == {d: n for d, n in want.items() if d in got}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_first_arrival_stream_matches_sql(spark, scale):
+    from shelfline.plans.reports_sql import FIRST_ARRIVAL_RATINGS_SQL
+    from shelfline.streaming import first_arrival
+    tables = data_dir(scale)
+    assert_same_bag(first_arrival.first_arrival_ratings_job(spark, tables), duck(tables, FIRST_ARRIVAL_RATINGS_SQL),
+                    ["user_id", "isbn", "rating", "src_file", "landed_at"])
+
+
+def test_first_arrival_remembers_files_across_runs(spark):
+    from shelfline.sources.tables import new_run_dir
+    from shelfline.streaming.first_arrival import FirstArrivalSink
+    # Made-up deliveries: file a twice (a re-send in a later run), file b once.
+    first = spark.createDataFrame([("1", "x", "5", "a", "2026-01-01 00:00:00"), ("2", "y", "6", "a", "2026-01-01 00:00:00")],
+                                  "user_id string, isbn string, rating string, src_file string, landed_at string") \
+        .withColumn("landed_at", F.to_timestamp_ntz("landed_at"))
+    later = spark.createDataFrame([("3", "z", "7", "a", "2026-02-01 00:00:00"), ("4", "w", "8", "b", "2026-02-01 00:00:00")],
+                                  "user_id string, isbn string, rating string, src_file string, landed_at string") \
+        .withColumn("landed_at", F.to_timestamp_ntz("landed_at"))
+    out = new_run_dir(spark, "test")
+    FirstArrivalSink(spark, out)(first, 0)
+    sink = FirstArrivalSink(spark, out)  # a later run reads what the first remembered
+    sink(later, 1)
+    sink(later, 1)  # a redone batch changes nothing
+    assert sorted(r.user_id for r in sink.rows().collect()) == ["1", "2", "4"]
