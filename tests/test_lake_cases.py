@@ -88,3 +88,31 @@ def test_rejected_file_is_listed_and_not_parsed(spark):
     rejected = lake.lake_tables(spark, root).read("rejected").select("path").collect()
     assert [r.path for r in rejected] == ["working/Books.csv/d1/b.csv"]
     assert run.processed.read("books", "isbn STRING").where(F.col("isbn") == "0001").count() == 1
+
+
+def test_read_zone_gives_the_file_table_shape(spark, tmp_path):
+    from shelfline.sources import zones
+    # Made-up zone folder: a delivery, a marker file and an unregistered name.
+    root = tmp_path / "lake"
+    (root / "landing" / "Book-Ratings.csv" / "d1").mkdir(parents=True)
+    (root / "landing" / "Book-Ratings.csv" / "d1" / "r.csv").write_text(RATINGS)
+    (root / "landing" / "Book-Ratings.csv" / "d1" / "_SUCCESS").write_text("")
+    (root / "landing" / "Other").mkdir()
+    (root / "landing" / "Other" / "x.txt").write_text("note\n")
+    files = zones.read_zone(spark, str(root), "landing")
+    assert files.columns == ["path", "length", "modified_at", "body"]
+    rows = {r.path: r for r in files.collect()}
+    assert set(rows) == {"landing/Book-Ratings.csv/d1/r.csv", "landing/Other/x.txt"}
+    assert rows["landing/Book-Ratings.csv/d1/r.csv"].body == RATINGS
+    scanned = zones.scan_dataset(files, _registry(spark), "ratings").collect()
+    assert sorted((r.user_id, r.isbn, r.rating) for r in scanned) == [("1", "0001", "5"), ("2", "0002", "7"),
+                                                                       ("3", "0001", "0")]
+
+
+def test_read_delimited_infers_types(spark, tmp_path):
+    folder = tmp_path / "ratings"
+    folder.mkdir()
+    (folder / "r.csv").write_text("User-ID;ISBN;Book-Rating\n1;0001;5\n2;034X;7\n")
+    df = read_delimited(spark, str(folder), [], sep=";", infer=True)
+    types = dict(df.dtypes)
+    assert types["User-ID"] == "int" and types["ISBN"] == "string" and types["Book-Rating"] == "int"
