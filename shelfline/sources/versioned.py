@@ -151,6 +151,16 @@ class VersionedTables:
         write; an empty version needs no data files."""
         self._append_logs([(name, EMPTY, run_id, step or f"create:{name}") for name in names])
 
+    def register_views(self, prefix: str) -> list[str]:
+        """Makes the current version of every existing table queryable from SQL as the
+        temporary view ``<prefix>_<name>``; returns the view names."""
+        views = []
+        for name in self.schemas:
+            if self.exists(name):
+                self.read(name).createOrReplaceTempView(f"{prefix}_{name}")
+                views.append(f"{prefix}_{name}")
+        return views
+
     def drop(self, name: str) -> bool:
         """Removes ``name`` from the current tables; returns whether it existed.
 

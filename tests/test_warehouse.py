@@ -81,3 +81,11 @@ def test_bulk_load_binds_by_name_and_rejects_bad_ints(spark):
     with pytest.raises(Exception):
         wh.bulk_load(spark, staging, processed, "ratings")
     assert staging.read("ratings").count() == 3
+
+
+def test_register_views(spark, small):
+    from shelfline.plans.snapshot import Snapshot
+    warehouse = wh.seeded_warehouse(spark, Snapshot(spark, small), new_run_dir(spark, "test"))
+    assert warehouse.register_views("wh_test") == ["wh_test_books", "wh_test_users", "wh_test_ratings"]
+    n = spark.sql("SELECT count(*) AS n FROM wh_test_ratings").first().n
+    assert n == spark.read.parquet(f"{small}/wh_ratings.parquet").count()
