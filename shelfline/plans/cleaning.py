@@ -69,10 +69,11 @@ def type_ratings(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
 
 def clean_ratings(raw: DataFrame, books: DataFrame, carry: Sequence[str] = (),
-                  hot_isbns: list | None = None) -> DataFrame:
+                  hot_isbns: list | None = None, broadcast_max_keys: int | None = None) -> DataFrame:
     """Ratings whose ISBN equals, exactly as text, an ISBN of ``books``; ``hot_isbns``
-    (books rated very often) are salted across tasks."""
-    return type_ratings(keep_referenced(raw, books, ["isbn"], hot_isbns), carry)
+    (books rated very often) are salted across tasks, or the books are broadcast when
+    they hold at most ``broadcast_max_keys`` distinct ISBNs."""
+    return type_ratings(keep_referenced(raw, books, ["isbn"], hot_isbns, broadcast_max_keys), carry)
 
 
 def is_explicit(rating: Column | str = "rating") -> Column:
