@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.keys import batch_day, isbn_normal_form
 from shelfline.operators.keys import distinct_keys, drop_referenced, key_violations, keep_referenced
 from shelfline.operators.latest import latest_rows
+from shelfline.operators.skew import salted_join
 from shelfline.plans import cleaning
 from shelfline.plans.cleaning import is_explicit
 from shelfline.plans.datasets import load_registry
@@ -209,11 +210,14 @@ def unknown_raters(kept_ratings: DataFrame, users: DataFrame, wh_users: DataFram
         .select("user_id", "ratings")
 
 
-def warehouse_orphan_ratings(wh_ratings: DataFrame, wh_books: DataFrame, wh_users: DataFrame) -> DataFrame:
-    """Warehouse ratings whose book or rater the warehouse does not hold."""
+def warehouse_orphan_ratings(wh_ratings: DataFrame, wh_books: DataFrame, wh_users: DataFrame,
+                             hot_isbns: list | None = None, hot_users: list | None = None) -> DataFrame:
+    """Warehouse ratings whose book or rater the warehouse does not hold; hot books and
+    raters of the ratings are salted across tasks."""
     books = distinct_keys(wh_books, ["isbn"]).withColumn("has_book", F.lit(True))
     users = distinct_keys(wh_users, ["user_id"]).withColumn("has_user", F.lit(True))
-    flagged = wh_ratings.join(books, "isbn", "left").join(users, "user_id", "left")
+    flagged = salted_join(wh_ratings, books, "isbn", hot_isbns or [], "left")
+    flagged = salted_join(flagged, users, "user_id", hot_users or [], "left")
     out = flagged.select("user_id", "isbn", "rating",
                          F.col("has_book").isNull().alias("no_book"),
                          F.col("has_user").isNull().alias("no_user"))
@@ -326,7 +330,8 @@ def unknown_raters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def warehouse_orphan_ratings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     snap = Snapshot(spark, tables_dir)
-    return warehouse_orphan_ratings(snap.table("wh_ratings"), snap.table("wh_books"), snap.table("wh_users"))
+    return warehouse_orphan_ratings(snap.table("wh_ratings"), snap.table("wh_books"), snap.table("wh_users"),
+                                    snap.hot("wh_ratings", "isbn"), snap.hot("wh_ratings", "user_id"))
 
 
 def primary_key_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,3 +18,21 @@ def test_salted_jobs_match_sql(spark, medium):
     assert_same_bag(rows, duck(medium, quarantine_sql.RATING_QUARANTINE_SQL))
     plan = replay.replay_ratings(snap)._jdf.queryExecution().optimizedPlan().toString()
     assert "_salt" in plan
+
+
+def test_salted_orphans_and_bias_fit(spark, medium):
+    from shelfline.plans import model, reports
+    from shelfline.plans import reports_sql
+    from shelfline.sources.tables import new_run_dir
+    snap = Snapshot(spark, medium, min_hot_rows=0)
+    orphans = reports.warehouse_orphan_ratings(snap.table("wh_ratings"), snap.table("wh_books"), snap.table("wh_users"),
+                                               snap.hot("wh_ratings", "isbn"), snap.hot("wh_ratings", "user_id"))
+    assert_same_bag(orphans, duck(medium, reports_sql.WAREHOUSE_ORPHAN_RATINGS_SQL))
+    train, pairs = model.split_by_time(snap.kept_ratings(["landed_at"]))
+    plain = model.fit_biases(spark, train, new_run_dir(spark, "test"), iterations=3)
+    salted = model.fit_biases(spark, train, new_run_dir(spark, "test"), iterations=3,
+                              hot_users=snap.hot_rater_ids(), hot_books=snap.hot("rating_rows", "isbn"))
+    a = {(r.user_id, r.isbn): r.prediction for r in plain.predict(pairs.select("user_id", "isbn")).collect()}
+    b = {(r.user_id, r.isbn): r.prediction for r in salted.predict(pairs.select("user_id", "isbn")).collect()}
+    assert a.keys() == b.keys()
+    assert max(abs(a[k] - b[k]) for k in a) < 1e-9
