@@ -66,7 +66,8 @@ def connected_groups(links: DataFrame) -> DataFrame:
     while True:
         now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "to").cast("decimal(38,0)"))).first()
         if now == before or not now[0]:
-            return edges.select("node", F.col("to").alias("component"))
+            smallest = edges.select(F.col("to").alias("node"), "to").distinct()
+            return edges.unionByName(smallest).withColumnRenamed("to", "component")
         before = now
         both = edges.unionByName(edges.select(F.col("to").alias("node"), F.col("node").alias("to")))
         # Written first, so that both sides of the join are plain scans and a hub's rows can be split.

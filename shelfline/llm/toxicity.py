@@ -19,7 +19,11 @@ WORD = re.compile(r"[^\W\d_]+")
 STEMS = (4, 5, 6)
 SAMPLE_ROWS = 16384
 VOCABULARY = 2048
-LEAST_DOCUMENTS = 5
+# A term must occur in this share of the toxic documents, and in three of them: words
+# that only a few copies of one text share say nothing about others.
+LEAST_SHARE = 0.01
+# Log-odds of toxic against clean documents from which on a term is telling.
+LEAST_ODDS = 3.0
 GRADES = 3
 
 
@@ -53,13 +57,12 @@ class SeverityModel:
 
 
 def fit_ordinal(row: np.ndarray, column: np.ndarray, value: np.ndarray, grades: np.ndarray, columns: int,
-                steps: int = 400, ridge: float = 1e-4) -> tuple[np.ndarray, np.ndarray]:
+                steps: int = 600, ridge: float = 1e-6) -> tuple[np.ndarray, np.ndarray]:
     """(weights, thresholds) of P(grade >= k) = logistic(weights . x - thresholds[k - 1]).
 
     ``row``, ``column`` and ``value`` are the entries of a sparse matrix. The thresholds
     stay ordered because each is the one below plus a positive step."""
     levels = int(grades.max(initial=1))
-    reached = grades[:, None] >= np.arange(1, levels + 1)
     parameters = np.r_[np.zeros(columns), 1.0, np.full(levels - 1, 0.0)]
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, steps + 1):
@@ -80,8 +83,7 @@ def fit_ordinal(row: np.ndarray, column: np.ndarray, value: np.ndarray, grades:
         gradient = np.r_[np.bincount(column, value * by_score[row], columns) + ridge * weights,
                          from_here[0], from_here[1:] * gaps]
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient ** 2
-        parameters = parameters - 0.1 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
-    assert reached.shape[1] == levels
+        parameters = parameters - 0.2 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
     gaps = np.exp(parameters[columns + 1:])
     return parameters[:columns], parameters[columns] + np.r_[0.0, np.cumsum(gaps)]
 
@@ -112,11 +114,11 @@ def fit_severity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", i
     odds = F.log((F.col("toxic") + 0.5) / (sizes[0] + 1)) - F.log((F.col("clean") + 0.5) / (sizes[1] + 1))
     vocabulary = sample.mapInPandas(count, "term string, toxic long, clean long") \
         .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")) \
-        .where(F.col("toxic") >= min(LEAST_DOCUMENTS, sizes[0])) \
+        .where(F.col("toxic") >= max(min(3, sizes[0]), LEAST_SHARE * sizes[0])) \
+        .where(odds >= LEAST_ODDS) \
         .select("term", (odds * F.sqrt("toxic")).alias("evidence")) \
         .orderBy(F.desc("evidence"), "term").limit(VOCABULARY).collect()
     names = {r["term"]: i for i, r in enumerate(vocabulary)}
-    telling = np.array([r["evidence"] > 3 for r in vocabulary])
 
     @F.pandas_udf("array<struct<term:int,n:int>>")
     def entries(texts: pd.Series) -> pd.Series:
@@ -129,7 +131,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", i
         [f["term"] for r in rows for f in r["found"]], [f["n"] for r in rows for f in r["found"]]))
     grades = np.array([max(0, r["label"]) for r in rows])
     if grades.max() == 1:
-        amount = np.bincount(row, n * telling[column], len(rows)) if len(row) else np.zeros(len(rows))
+        amount = np.bincount(row, n, len(rows)) if len(row) else np.zeros(len(rows))
         cuts = np.quantile(amount[grades == 1], [k / GRADES for k in range(1, GRADES)])
         grades = np.where(grades == 1, 1 + (amount[:, None] > cuts).sum(axis=1), 0)
     weights, thresholds = fit_ordinal(row, column, np.log1p(n), grades, len(names))
