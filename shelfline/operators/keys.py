@@ -28,34 +28,23 @@ def distinct_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.select(*keys).where(_not_null(keys)).distinct()
 
 
-# A distinct-key build side up to this many keys is broadcast (tens of MB of keys).
-BROADCAST_MAX_KEYS = 2_000_000
-
-
-def _key_join(child: DataFrame, parent: DataFrame, keys: Sequence[str], how: str, hot: list | None,
-              broadcast_max_keys: int | None = None) -> DataFrame:
+def _key_join(child: DataFrame, parent: DataFrame, keys: Sequence[str], how: str, hot: list | None) -> DataFrame:
     build = distinct_keys(parent, keys)
-    if hot and len(keys) == 1:
-        return salted_join(child, build, keys[0], hot, how)
-    if broadcast_max_keys is not None and build.limit(broadcast_max_keys + 1).count() <= broadcast_max_keys:
-        # Counted, so the broadcast is bounded; each task then probes locally, and a
-        # hot key on the child side costs nothing extra.
-        return child.join(F.broadcast(build), list(keys), how)
+    if len(keys) == 1:
+        return salted_join(child, build, keys[0], hot or [], how)
     return child.join(build, list(keys), how)
 
 
-def keep_referenced(child: DataFrame, parent: DataFrame, keys: Sequence[str], hot: list | None = None,
-                    broadcast_max_keys: int | None = None) -> DataFrame:
+def keep_referenced(child: DataFrame, parent: DataFrame, keys: Sequence[str], hot: list | None = None) -> DataFrame:
     """Rows of ``child`` whose key equals a key of ``parent`` exactly.
 
     A semi join: each child row appears at most once however many parent rows match,
     repeated child rows all stay, and NULL keys never match. The parent side is
     reduced to distinct keys first. ``hot`` names keys holding a large share of the
     child's rows; their rows are salted over several tasks (see
-    :mod:`shelfline.operators.skew`). With ``broadcast_max_keys``, a parent with at
-    most that many distinct keys (counted first) is broadcast instead.
+    :mod:`shelfline.operators.skew`).
     """
-    return _key_join(child, parent, keys, "left_semi", hot, broadcast_max_keys)
+    return _key_join(child, parent, keys, "left_semi", hot)
 
 
 def drop_referenced(child: DataFrame, parent: DataFrame, keys: Sequence[str], hot: list | None = None) -> DataFrame:

@@ -7,11 +7,10 @@ it: each probe row of a hot key gets one of ``SALTS`` salts from a hash of the r
 and the build side carries every hot key once per salt. The join then runs on
 (key, salt); each hot key's rows spread over ``SALTS`` tasks, other keys keep salt 0.
 
-Hot keys are estimated from a sample of the key column. The estimate only decides
-which keys get salted, never the result, so a missed or extra hot key costs speed,
-not correctness. At most ``1 / share`` keys can reach the share, which bounds the
-extra build rows at ``SALTS / share``. Keys with fewer than ``MIN_HOT_ROWS`` rows fit
-one task comfortably and are left alone.
+Hot keys are counted exactly, with partial aggregation, at every table size. At most
+``1 / HOT_SHARE`` keys can reach the share, which bounds the list on the driver and the
+extra build rows at ``SALTS / HOT_SHARE``. Rows without a key match nothing but still pass
+through left and anti joins, so they are spread over the salts as well.
 """
 
 from __future__ import annotations
@@ -20,31 +19,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 16
-HOT_SHARE = 0.001
-SAMPLE_FRACTION = 0.01
-# A key is worth splitting only when its rows would weigh on one task.
-MIN_HOT_ROWS = 1_000_000
+HOT_SHARE = 0.005
 SALT = "_salt"
 
 
-def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE, fraction: float = SAMPLE_FRACTION,
-             min_rows: int = MIN_HOT_ROWS, seed: int = 11) -> list:
-    """Non-NULL values of ``key`` estimated to hold at least ``share`` of the rows and
-    at least ``min_rows`` rows. Tables too small to hold such a key are not sampled."""
-    total = df.count()
-    if total == 0 or total < min_rows:
-        return []
-    least = max(2.0, share * total * fraction, min_rows * fraction)
-    sample = df.select(key).where(F.col(key).isNotNull()).sample(fraction=fraction, seed=seed)
-    rows = sample.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least) \
-        .orderBy(F.desc("n")).limit(int(1 / share)).collect()
-    return [r[0] for r in rows]
+def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> list:
+    """Non-NULL values of ``key`` that hold at least ``share`` of the rows."""
+    least = share * df.count()
+    return [r[0] for r in df.where(F.col(key).isNotNull()).groupBy(key).count()
+            .where((F.col("count") > 1) & (F.col("count") >= least)).select(key).collect()]
 
 
 def salt(df: DataFrame, key: str, hot: list, salts: int = SALTS) -> DataFrame:
-    """Adds ``_salt``: a hash of the row, modulo ``salts``, for hot keys; 0 otherwise."""
+    """Adds ``_salt``: a hash of the row, modulo ``salts``, for hot and NULL keys; 0 otherwise."""
     row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
-    value = F.when(F.col(key).isin(hot), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0))
+    spread = F.col(key).isNull() | F.col(key).isin(hot)
+    value = F.when(spread, F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0))
     return df.withColumn(SALT, value.cast("int"))
 
 
@@ -63,13 +53,7 @@ def salted_join(probe: DataFrame, keys: DataFrame, key: str, hot: list, how: str
     the two sides; it needs a semi or anti join.
     """
     if condition is None:
-        if not hot:
-            return probe.join(keys, [key], how)
         return salt(probe, key, hot, salts).join(replicate(keys, key, hot, salts), [key, SALT], how).drop(SALT)
-    p, b = probe.alias("_p"), keys.alias("_b")
-    if hot:
-        p, b = salt(probe, key, hot, salts).alias("_p"), replicate(keys, key, hot, salts).alias("_b")
-    cond = F.col(f"_p.{key}") == F.col(f"_b.{key}")
-    if hot:
-        cond = cond & (F.col(f"_p.{SALT}") == F.col(f"_b.{SALT}"))
+    p, b = salt(probe, key, hot, salts).alias("_p"), replicate(keys, key, hot, salts).alias("_b")
+    cond = (F.col(f"_p.{key}") == F.col(f"_b.{key}")) & (F.col(f"_p.{SALT}") == F.col(f"_b.{SALT}"))
     return p.join(b, cond & condition, how).select(*[F.col(f"_p.{c}") for c in probe.columns])

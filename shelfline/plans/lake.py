@@ -23,7 +23,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.operators.keys import BROADCAST_MAX_KEYS
+from shelfline.operators.skew import hot_keys
 from shelfline.plans import cleaning
 from shelfline.plans.datasets import BOOKS, DATASETS, RUN_ORDER, FileSpec, load_registry
 from shelfline.plans.snapshot import Snapshot
@@ -89,10 +89,12 @@ def run_lake(spark: SparkSession, files: DataFrame, registry: list[FileSpec], la
         elif name == "users":
             clean = cleaning.clean_users(raw)
         else:
-            # Parsed ratings cannot be sampled for hot ISBNs without parsing twice; the
-            # books, already written, are counted and broadcast when small enough.
-            clean = cleaning.clean_ratings(raw, _reference_books(spark, processed),
-                                           broadcast_max_keys=BROADCAST_MAX_KEYS)
+            # Written once parsed, so that counting the hot ISBNs doesn't parse the files again.
+            location = new_run_dir(spark, "parsed-ratings")
+            raw.write.parquet(location)
+            parsed = spark.read.schema(raw.schema).parquet(location)
+            clean = cleaning.clean_ratings(parsed, _reference_books(spark, processed),
+                                           hot_isbns=hot_keys(parsed, "isbn"))
         processed.write(name, clean)
         written[name] = processed.read(name, DATASETS[name].cleaned_schema)
         step_done(f"clean:{name}", stop_after)

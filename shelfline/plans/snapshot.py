@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.operators.skew import MIN_HOT_ROWS, hot_keys
+from shelfline.operators.skew import hot_keys
 from shelfline.plans import cleaning
 from shelfline.sources.tables import read_table, table_path
 
@@ -21,16 +21,15 @@ DELIVERY = ("src_file", "landed_at")
 
 
 class Snapshot:
-    def __init__(self, spark: SparkSession, tables_dir: str, min_hot_rows: int = MIN_HOT_ROWS):
+    def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.tables_dir = tables_dir
-        self.min_hot_rows = min_hot_rows
         self._hot: dict[tuple[str, str], list] = {}
 
     def hot(self, table: str, key: str) -> list:
-        """Values of ``key`` holding a large share of ``table``'s rows (sampled once)."""
+        """Values of ``key`` holding a large share of ``table``'s rows (counted once)."""
         if (table, key) not in self._hot:
-            self._hot[(table, key)] = hot_keys(self.table(table), key, min_rows=self.min_hot_rows)
+            self._hot[(table, key)] = hot_keys(self.table(table), key)
         return self._hot[(table, key)]
 
     def table(self, name: str) -> DataFrame:

@@ -38,6 +38,12 @@ class Commit:
     step: str | None
 
 
+def _only_missing(error: AnalysisException) -> None:
+    """A log that doesn't exist yet is empty; any other failure to read it is raised."""
+    if error.getCondition() != "PATH_NOT_FOUND":
+        raise error
+
+
 class VersionedTables:
     def __init__(self, spark: SparkSession, root: str, schemas: dict[str, str]):
         self.spark = spark
@@ -54,7 +60,8 @@ class VersionedTables:
     def log(self) -> DataFrame:
         try:
             return self.spark.read.schema(LOG_DDL).parquet(self.log_path)
-        except AnalysisException:
+        except AnalysisException as error:
+            _only_missing(error)
             return self.spark.createDataFrame([], LOG_DDL)
 
     def commits(self) -> list[Commit]:
@@ -67,7 +74,8 @@ class VersionedTables:
             try:
                 rows = self.spark.read.schema(LOG_DDL).parquet(self.log_path) \
                     .select("table_name", "location", "version", "run_id", "step").collect()
-            except AnalysisException:
+            except AnalysisException as error:
+                _only_missing(error)
                 rows = []  # no log yet: nothing committed
             self._commits = [Commit(r.table_name, r.location, r.version, r.run_id, r.step) for r in rows]
         return self._commits

@@ -39,13 +39,16 @@ class FirstArrivalSink:
             return
         arrivals = batch.groupBy("src_file").agg(F.min("landed_at").alias("landed_at"))
         if self.tables.exists("ingested"):
-            seen = self.tables.read("ingested").select("src_file")
-            arrivals = arrivals.join(seen, "src_file", "left_anti")
+            # A delivery split over two batches goes on; a later re-send of the file doesn't.
+            seen = self.tables.read("ingested").withColumnRenamed("landed_at", "first_landed")
+            arrivals = arrivals.join(seen, "src_file", "left") \
+                .where(F.col("first_landed").isNull() | (F.col("landed_at") == F.col("first_landed"))) \
+                .select("src_file", "landed_at")
         location = f"{self.out}/rows/batch={batch_id:09d}/{uuid.uuid4().hex}"
         batch.join(arrivals, list(DELIVERY), "left_semi").select(*ROW_COLUMNS).write.parquet(location)
         self.tables.record("rows", location, STREAM_ID, f"rows:{batch_id}")
         ingested = arrivals if not self.tables.exists("ingested") else \
-            self.tables.read("ingested").unionByName(arrivals)
+            self.tables.read("ingested").unionByName(arrivals).distinct()
         self.tables.commit("ingested", ingested, run_id=STREAM_ID, step=step)
 
     def rows(self) -> DataFrame:

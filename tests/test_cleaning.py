@@ -96,21 +96,9 @@ def test_salted_joins_equal_plain_joins(spark):
         .otherwise(F.concat(F.lit("k"), (F.col("id") % 40).cast("string"))).alias("isbn"),
         (F.col("id") % 5).alias("v"))
     parent = spark.createDataFrame([("HOT",), ("k1",), ("k2",), ("k2",), (None,)], "isbn string")
-    hot = hot_keys(child, "isbn", share=0.01, fraction=1.0, min_rows=0)
-    assert hot_keys(child, "isbn", share=0.01, fraction=1.0) == []  # too small to need salting
+    hot = hot_keys(child, "isbn", share=0.01)
     assert "HOT" in hot
     for op in (keep_referenced, drop_referenced):
         plain = sorted(map(tuple, op(child, parent, ["isbn"]).collect()), key=str)
         salted = sorted(map(tuple, op(child, parent, ["isbn"], hot).collect()), key=str)
         assert plain == salted
-
-
-def test_counted_broadcast_join(spark):
-    from shelfline.operators.keys import keep_referenced
-    child = spark.createDataFrame([("a", 1), ("b", 2), ("a", 3), (None, 4)], "isbn string, v int")
-    parent = spark.createDataFrame([("a",), ("a",), ("c",)], "isbn string")
-    small = keep_referenced(child, parent, ["isbn"], broadcast_max_keys=10)
-    assert sorted(r.v for r in small.collect()) == [1, 3]
-    assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
-    large = keep_referenced(child, parent, ["isbn"], broadcast_max_keys=1)
-    assert sorted(r.v for r in large.collect()) == [1, 3]

@@ -1,4 +1,4 @@
-"""The salted paths, forced on for the real tables, give the same results."""
+"""The salted paths give the same results."""
 
 from shelfline.plans import quarantine, replay
 from shelfline.plans import quarantine_sql, replay_sql
@@ -8,7 +8,7 @@ from tests.conftest import assert_same_bag, duck
 
 
 def test_salted_jobs_match_sql(spark, medium):
-    snap = Snapshot(spark, medium, min_hot_rows=0)
+    snap = Snapshot(spark, medium)
     assert snap.hot("rating_rows", "isbn")
     assert snap.hot_rater_ids()
     assert_same_bag(snap.kept_ratings(), duck(medium, CLEAN_RATINGS_SQL))
@@ -24,7 +24,7 @@ def test_salted_orphans_and_bias_fit(spark, medium):
     from shelfline.plans import model, reports
     from shelfline.plans import reports_sql
     from shelfline.sources.tables import new_run_dir
-    snap = Snapshot(spark, medium, min_hot_rows=0)
+    snap = Snapshot(spark, medium)
     orphans = reports.warehouse_orphan_ratings(snap.table("wh_ratings"), snap.table("wh_books"), snap.table("wh_users"),
                                                snap.hot("wh_ratings", "isbn"), snap.hot("wh_ratings", "user_id"))
     assert_same_bag(orphans, duck(medium, reports_sql.WAREHOUSE_ORPHAN_RATINGS_SQL))
