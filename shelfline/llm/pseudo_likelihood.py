@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import islice, repeat
 
 import numpy as np
 import pandas as pd
@@ -33,6 +33,12 @@ ROUNDS = 1
 
 def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """(word, n) over all documents, summed in each task before the shuffle."""
+    def parts(found: Counter) -> Iterator[pd.DataFrame]:
+        items = iter(found.items())
+        while some := list(islice(items, 1 << 16)):
+            yield pd.DataFrame(some, columns=["word", "n"])
+        found.clear()
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found: Counter = Counter()
         for batch in batches:
@@ -40,9 +46,8 @@ def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
                 for text in texts:
                     found.update(text.lower().split())
                 if len(found) > 1 << 19:
-                    yield pd.DataFrame({"word": list(found.keys()), "n": list(found.values())})
-                    found.clear()
-        yield pd.DataFrame({"word": list(found.keys()), "n": list(found.values())})
+                    yield from parts(found)
+        yield from parts(found)
 
     return docs.select(text_col).mapInPandas(count, "word string, n long") \
         .groupBy("word").agg(F.sum("n").alias("n"))
