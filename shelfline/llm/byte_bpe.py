@@ -48,7 +48,8 @@ LETTER, NUMBER, OTHER, SHORT, LONG, INNER, BLANK, BREAK, END, SAME = range(10)
 FRESH, IN_LETTERS, IN_NUMBERS, IN_OTHERS, IN_SPACES, TAKES, ONE_MORE, TWO_MORE = STATES = range(8)
 
 ROW = 256
-CACHED_WORDS = 1 << 20
+CACHED_WORDS = 1 << 19
+SHORT_WORD = 24
 
 
 def _machine() -> tuple[np.ndarray, np.ndarray]:
@@ -140,10 +141,24 @@ class Vocabulary:
 
     def merge(self, word: bytes) -> list[int]:
         """Ids of one word: the adjacent pair of lowest rank is merged, the first of equals
-        first, until no pair is in the vocabulary. A heap keeps long words cheap."""
+        first, until no pair is in the vocabulary. A heap keeps long words cheap; for short
+        ones looking at every pair is quicker."""
         if word in self.ranks:
             return [self.ranks[word]]
         n = len(word)
+        if n <= SHORT_WORD:
+            rank, none = self.ranks.get, len(self.sizes)
+            parts = [word[i:i + 1] for i in range(n)]
+            pairs = [rank(word[i:i + 2], none) for i in range(n - 1)]
+            while pairs and (least := min(pairs)) < none:
+                i = pairs.index(least)
+                parts[i:i + 2] = [parts[i] + parts[i + 1]]
+                del pairs[i]
+                if i:
+                    pairs[i - 1] = rank(parts[i - 1] + parts[i], none)
+                if i < len(pairs):
+                    pairs[i] = rank(parts[i] + parts[i + 1], none)
+            return [self.ranks[part] for part in parts]
         end, back = list(range(1, n + 1)), list(range(-1, n - 1))
         heap = [(r, i, i + 2) for i in range(n - 1) if (r := self.ranks.get(word[i:i + 2])) is not None]
         heapq.heapify(heap)
