@@ -50,6 +50,7 @@ FRESH, IN_LETTERS, IN_NUMBERS, IN_OTHERS, IN_SPACES, TAKES, ONE_MORE, TWO_MORE =
 ROW = 256
 CACHED_WORDS = 1 << 19
 SHORT_WORD = 24
+CHARS_AT_ONCE = 1 << 20
 
 
 def _machine() -> tuple[np.ndarray, np.ndarray]:
@@ -237,15 +238,15 @@ def encode_texts(texts: DataFrame, id_col: str = "doc_id", text_col: str = "text
         vocabulary = vocabulary_of(path)
         for batch in batches:
             done = 0
-            for part in text_batches(batch[text_col]):
+            for part in text_batches(batch[text_col], CHARS_AT_ONCE):
                 ids = list(vocabulary.encode(part))
                 sizes = [vocabulary.sizes[x] for x in ids]
                 yield pd.DataFrame({id_col: batch[id_col].iloc[done:done + len(part)].to_numpy(), "ids": ids,
-                                    "offsets": [np.cumsum(s) - s for s in sizes]})
+                                    "offsets": [(np.cumsum(s) - s).astype(np.int32) for s in sizes]})
                 done += len(part)
 
     return texts.select(id_col, text_col).mapInPandas(
-        encode, f"`{id_col}` {kind}, ids array<int>, offsets array<long>")
+        encode, f"`{id_col}` {kind}, ids array<int>, offsets array<int>")
 
 
 def decoded(ids: Column, ranks_path: str | None = None) -> Column:
