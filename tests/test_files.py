@@ -3,6 +3,7 @@ brute-force parse of the same bodies with Python's csv module."""
 
 import csv
 import io
+import time
 from collections import Counter
 
 import pytest
@@ -11,9 +12,11 @@ from pyspark.sql import functions as F
 from shelfline.plans import cleaning, lake
 from shelfline.plans.datasets import DATASETS, load_registry
 from shelfline.sources import delimited, zones
+from shelfline.sources.csv_files import scan_zone_folder
 from shelfline.sources.tables import new_run_dir
 from shelfline.sources.zones_sql import MANIFEST_PENDING_SQL, STALE_WORKING_FILES_SQL
 from tests.conftest import assert_same_bag, data_dir, duck
+from tests.lines import parsed_by_lines
 
 
 def brute_records(body, sep):
@@ -190,7 +193,31 @@ def test_small_segments_parse_the_same(spark, segment_lines):
     def rows(df):
         return Counter((r.path, tuple(r.header), tuple(r.fields)) for r in df.collect())
     want = rows(delimited.parsed(files))
-    got = rows(delimited.parsed(files, segment_lines))
+    got = rows(parsed_by_lines(files, segment_lines))
     assert got == want
-    rec = {tuple(r.fields) for r in delimited.parsed(extra, segment_lines).where("path = 'landing/x/a.csv'").collect()}
+    rec = {tuple(r.fields) for r in parsed_by_lines(extra, segment_lines).where("path = 'landing/x/a.csv'").collect()}
     assert rec == {("a\n\nb\nc", "1"), ("2", 'x"\ny'), ('"open\nend',)}
+
+
+def test_folder_scan_keeps_text_and_paths(spark, tmp_path):
+    # Made-up delivery: carriage returns inside fields, a stray quote and an unusual file name.
+    body = 'User-ID;ISBN;Book-Rating\r\n1;"a\rb";5" disk\r\n2;"c\r\nd";7\r\n'
+    folder = tmp_path / "landing" / "ratings.csv"
+    folder.mkdir(parents=True)
+    (folder / "u 1+ä%.csv").write_bytes(body.encode())
+    reg = load_registry(spark.read.parquet(f"{data_dir('sf0.001')}/dataset_specs.parquet"))
+    name = next(s.file_name for s in reg if s.dataset == "ratings")
+    folder.rename(tmp_path / "landing" / name)
+    path = f"landing/{name}/u 1+ä%.csv"
+    got = [tuple(r) for r in scan_zone_folder(spark, str(tmp_path), reg, "ratings").collect()]
+    assert sorted(got) == [(path, "1", "a\rb", '5" disk'), (path, "2", "c\r\nd", "7")]
+
+
+@pytest.mark.parametrize("parse", [delimited.parsed, lambda files: parsed_by_lines(files, 10_000)])
+def test_lines_after_an_unclosed_quote_parse_fast(spark, parse):
+    body = 'A;B\n1;"open\n' + "2;plain text\n" * 100_000
+    files = spark.createDataFrame([("landing/x/a.csv", body, ";")], "path string, body string, sep string")
+    began = time.monotonic()
+    fields = [r.fields for r in parse(files).collect()]
+    assert len(fields) == 1 and fields[0][0] == "1" and fields[0][1].startswith('"open\n2;plain')
+    assert time.monotonic() - began < 30
