@@ -46,8 +46,27 @@ def apply_in_order(target: DataFrame, deliveries: DataFrame, keys: Sequence[str]
     share of the deliveries' or the target's rows; those are salted across tasks
     (single-column keys).
     """
-    keyed = _not_null(keys)
-    last = deliveries.where(keyed).groupBy(*keys).agg(F.max(F.struct(*order)).alias("_last"))
+    last = _last_delivery(deliveries, keys, order)
+    staged = _rows_of(deliveries, last, keys, order, columns, hot)
+    if len(keys) == 1:
+        untouched = salted_join(target, last.select(*keys), keys[0], target_hot or [], "left_anti")
+    else:
+        untouched = target.join(last.select(*keys), list(keys), "left_anti")
+    return untouched.select(*columns).unionByName(staged)
+
+
+def last_delivered(deliveries: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str],
+                   hot: list | None = None) -> DataFrame:
+    """For each key the rows of the last delivery holding it, and every NULL-key row."""
+    return _rows_of(deliveries, _last_delivery(deliveries, keys, order), keys, order, columns, hot)
+
+
+def _last_delivery(deliveries: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    return deliveries.where(_not_null(keys)).groupBy(*keys).agg(F.max(F.struct(*order)).alias("_last"))
+
+
+def _rows_of(deliveries: DataFrame, last: DataFrame, keys: Sequence[str], order: Sequence[str],
+             columns: Sequence[str], hot: list | None) -> DataFrame:
     salted = bool(hot) and len(keys) == 1
     d_src = salt(deliveries, keys[0], hot) if salted else deliveries
     l_src = replicate(last, keys[0], hot) if salted else last
@@ -59,14 +78,9 @@ def apply_in_order(target: DataFrame, deliveries: DataFrame, keys: Sequence[str]
     cond = match[0]
     for m in match[1:]:
         cond = cond & m
-    staged = d.join(lt, cond, "left") \
+    return d.join(lt, cond, "left") \
         .where(~_not_null([f"_d.{k}" for k in keys]) | F.col("_l._last").isNotNull()) \
         .select([F.col(f"_d.{c}").alias(c) for c in columns])
-    if len(keys) == 1:
-        untouched = salted_join(target, last.select(*keys), keys[0], target_hot or [], "left_anti")
-    else:
-        untouched = target.join(last.select(*keys), list(keys), "left_anti")
-    return untouched.select(*columns).unionByName(staged)
 
 
 def _not_null(cols: Sequence[str]) -> Column:

@@ -17,11 +17,12 @@ It assumes one writer per table set, as a scheduled load has.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 LOG_DDL = "table_name STRING, location STRING, version BIGINT, run_id STRING, step STRING, committed_at TIMESTAMP"
@@ -110,22 +111,26 @@ class VersionedTables:
         head = self.head(name)
         return head is not None and head.location is not None
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, extra: Sequence[StructField] = ()) -> DataFrame:
+        """The current rows of ``name``. ``extra`` names columns committed beside the
+        table's own; they are NULL in versions written without them."""
+        schema = StructType([*self.schemas[name].fields, *extra])
         head = self.head(name)
         if head is None or head.location is None:
             raise LookupError(f"table {name} does not exist")
         if head.location == EMPTY:
-            return self.spark.createDataFrame([], self.schemas[name])
-        return self.spark.read.schema(self.schemas[name]).parquet(head.location)
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(head.location)
 
-    def commit(self, name: str, df: DataFrame, run_id: str | None = None, step: str | None = None) -> str:
+    def commit(self, name: str, df: DataFrame, run_id: str | None = None, step: str | None = None,
+               extra: Sequence[StructField] = ()) -> str:
         """Writes ``df`` as the next version of ``name`` and makes it current.
 
         Columns bind by name and are cast to the table schema. If the write fails,
         nothing is logged and the previous version stays current.
         """
-        schema = self.schemas[name]
-        shaped = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        fields = [*self.schemas[name].fields, *extra]
+        shaped = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in fields])
         location = f"{self.root}/tables/{name}/v-{uuid.uuid4().hex}"
         shaped.write.mode("errorifexists").parquet(location)
         self._append_log(name, location, run_id, step)

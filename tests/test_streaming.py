@@ -111,3 +111,22 @@ def test_first_arrival_remembers_files_across_runs(spark):
     sink(later, 1)
     sink(later, 1)  # a redone batch changes nothing
     assert sorted(r.user_id for r in sink.rows().collect()) == ["1", "2", "4"]
+
+
+def test_upserts_join_split_deliveries_and_ignore_older_ones(spark):
+    from shelfline.sources.tables import new_run_dir
+    from shelfline.sources.versioned import VersionedTables
+    from shelfline.streaming.upserts import UpsertSink
+    tables = VersionedTables(spark, new_run_dir(spark, "test"), {"t": "k INT, v STRING"})
+    tables.commit("t", spark.createDataFrame([(1, "old"), (3, "stays"), (None, "n0")], "k int, v string"))
+    sink = UpsertSink(tables, "t", ["k"], ["landed_at", "src_file"], lambda batch: batch, "s")
+    # Made-up deliveries: number 2 split over two batches, then number 1 arriving late, then number 3.
+    batches = [[(1, "a", 2), (None, "n2", 2)], [(1, "b", 2), (2, "c", 2)], [(1, "x", 1), (4, "d", 1), (None, "n1", 1)],
+               [(2, "e", 3)]]
+    for i, rows in enumerate(batches):
+        batch = spark.createDataFrame([(*r, "f") for r in rows], "k int, v string, landed_at int, src_file string")
+        sink(batch, i)
+        sink(batch, i)  # a redone batch changes nothing
+    got = sorted((tuple(r) for r in tables.read("t").collect()), key=str)
+    assert got == sorted([(1, "a"), (1, "b"), (2, "e"), (3, "stays"), (4, "d"),
+                          (None, "n0"), (None, "n1"), (None, "n2")], key=str)
