@@ -95,8 +95,8 @@ def row_counts(area: VersionedTables, names=TABLES) -> DataFrame:
 
 
 def seeded_warehouse(spark: SparkSession, snap: Snapshot, root: str, names=TABLES) -> VersionedTables:
-    """A warehouse whose current tables are the snapshot's ``wh_*`` tables, adopted
-    in place (no copy)."""
+    """A warehouse whose current tables are those ``wh_*`` tables that the snapshot has,
+    adopted in place (no copy)."""
     warehouse = open_warehouse(spark, root)
     for name in names:
         warehouse.adopt(name, snap.path(f"wh_{name}"))

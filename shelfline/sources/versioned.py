@@ -150,11 +150,17 @@ class VersionedTables:
                     latest[c.step] = c
         return {step: c.location for step, c in latest.items()}
 
-    def adopt(self, name: str, location: str, step: str | None = None) -> None:
+    def adopt(self, name: str, location: str, step: str | None = None) -> bool:
         """Makes existing Parquet data at ``location`` the current version of ``name``
-        without copying it. Versions are never written in place, so the data is only
-        read from there."""
+        without copying it; returns whether there was any. Versions are never written in
+        place, so the data is only read from there."""
+        try:
+            self.spark.read.schema(self.schemas[name]).parquet(location)
+        except AnalysisException as error:
+            _only_missing(error)
+            return False
         self._append_log(name, location, None, step or f"adopt:{name}")
+        return True
 
     def create_empty(self, name: str, run_id: str | None = None, step: str | None = None) -> None:
         self.create_empty_tables([name], run_id, step)

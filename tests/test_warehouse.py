@@ -89,3 +89,9 @@ def test_register_views(spark, small):
     assert warehouse.register_views("wh_test") == ["wh_test_books", "wh_test_users", "wh_test_ratings"]
     n = spark.sql("SELECT count(*) AS n FROM wh_test_ratings").first().n
     assert n == spark.read.parquet(f"{small}/wh_ratings.parquet").count()
+
+
+def test_drop_tells_which_tables_existed(spark, small, tmp_path):
+    spark.read.parquet(f"{small}/wh_books.parquet").write.parquet(f"{tmp_path}/wh_books.parquet")
+    got = {r.table_name: r.existed for r in wh.warehouse_drop_job(spark, str(tmp_path)).collect()}
+    assert got == {"books": True, "users": False, "ratings": False}
