@@ -11,12 +11,15 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from itertools import islice, repeat
+from math import log
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.llm.groups import saved
 from shelfline.llm.texts import text_batches
 
 WINDOW = 2
@@ -24,6 +27,10 @@ WIDTH = 16
 SIDE = 32
 RARE = 16
 VOCABULARY = SIDE * SIDE
+COMMON = VOCABULARY - RARE
+# Every task holds the counts of words that are at least one in so many, so at most so many words.
+# That spares most of a text the join with all counts.
+KNOWN = 1 << 20
 # Stands before the first and after the last word of a text.
 EDGE = VOCABULARY
 BATCH = 4096
@@ -125,35 +132,68 @@ def pieces(line: np.ndarray) -> Iterator[np.ndarray]:
         yield line[at:at + BATCH + 2 * WINDOW]
 
 
-def coded(codes: dict[str, int], texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """(ids of all texts with ``WINDOW`` edges around each, words per text).
-
-    Words outside the vocabulary share the last ``RARE`` ids by their length."""
-    edge, parts, sizes = np.full(WINDOW, EDGE, np.int16), [], []
+class Lexicon(NamedTuple):
+    """What tasks know of the frequent words, by rank."""
+
+    ranks: dict[str, int]
+    # The network's id of each word, and the log of the word's share of that id; one more row for other words.
+    ids: np.ndarray
+    shares: np.ndarray
+
+
+def lexicon(counts: DataFrame) -> tuple[Lexicon, DataFrame]:
+    """(the frequent words, (word, share) of all others), from the (word, n) of a corpus.
+
+    The ``COMMON`` commonest words have an id of their own. Others share one of the last ``RARE`` ids
+    by their length, and have a share of its chance as large as their share of its occurrences."""
+    words = counts.agg(F.sum("n")).first()[0] or 0
+    frequent, length = F.col("n") * KNOWN >= words, F.least(F.length("word"), F.lit(RARE))
+    known = sorted(counts.where(frequent).collect(), key=lambda r: (-r["n"], r["word"]))
+    totals = np.zeros(RARE + 1)
+    for r in counts.where(~frequent).groupBy(length.alias("length")).agg(F.sum("n").alias("n")).collect():
+        totals[r["length"]] = r["n"]
+    for r in known[COMMON:]:
+        totals[min(len(r["word"]), RARE)] += r["n"]
+    totals = np.log(np.maximum(totals, 1))
+    ids, shares = np.arange(len(known) + 1), np.zeros(len(known) + 1)
+    for i, r in enumerate(known[COMMON:], COMMON):
+        size = min(len(r["word"]), RARE)
+        ids[i], shares[i] = VOCABULARY - size, log(r["n"]) - totals[size]
+    ids[-1] = 0
+    share = F.log("n") - F.array(*map(F.lit, totals.tolist()))[length]
+    return Lexicon({r["word"]: i for i, r in enumerate(known)}, ids.astype(np.int16), shares), \
+        counts.where(~frequent).select("word", share.alias("share"))
+
+
+def coded(known: Lexicon, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[list[str]]]:
+    """(ids of all texts with ``WINDOW`` edges around each, and per text its number of words,
+    the sum of its known words' log-shares, and its other words)."""
+    edge, parts, sizes, shares, others = np.full(WINDOW, EDGE, np.int16), [], [], [], []
     for text in texts:
         words = text.lower().split()
-        ids = np.fromiter(map(codes.get, words, repeat(-1)), np.int16, len(words))
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
-        parts += [edge, np.where(ids < 0, VOCABULARY - np.minimum(lengths, RARE), ids).astype(np.int16)]
+        ranks = np.fromiter(map(known.ranks.get, words, repeat(-1)), np.int32, len(words))
+        ids, left = known.ids[ranks], np.flatnonzero(ranks < 0)
+        others.append([words[i] for i in left.tolist()])
+        ids[left] = [VOCABULARY - min(len(word), RARE) for word in others[-1]]
+        parts += [edge, ids]
         sizes.append(len(words))
-    return np.concatenate([*parts, edge]), np.array(sizes)
+        shares.append(known.shares[ranks].sum())
+    return np.concatenate([*parts, edge]), np.array(sizes), np.array(shares), others
 
 
-def train(docs: DataFrame, text_col: str = "text", rounds: int = ROUNDS) -> tuple[dict[str, int], np.ndarray]:
-    """(codes, parameters) learned from every document.
+def train(docs: DataFrame, known: Lexicon, text_col: str = "text", rounds: int = ROUNDS) -> np.ndarray:
+    """Parameters learned from every document.
 
     In each round every task runs gradient steps over all of its documents from the same
     start; the networks are then averaged, weighted by their words. The average is a
     grouped sum over parameter positions, so only one network's size reaches the driver."""
-    common = word_counts(docs, text_col).orderBy(F.desc("n"), "word").limit(VOCABULARY - RARE).collect()
-    codes = {r["word"]: i for i, r in enumerate(common)}
     flat = Network().flat
     for turn in range(rounds):
         def local(batches: Iterator[pd.DataFrame], start=flat, rate=RATE * 0.5 ** turn) -> Iterator[pd.DataFrame]:
             network, seen = Network(start), 0
             for batch in batches:
                 for texts in text_batches(batch[text_col]):
-                    line, sizes = coded(codes, texts)
+                    line, sizes, *_ = coded(known, texts)
                     for piece in pieces(line):
                         network.learn(piece, rate)
                     seen += int(sizes.sum())
@@ -167,7 +207,7 @@ def train(docs: DataFrame, text_col: str = "text", rounds: int = ROUNDS) -> tupl
             break
         flat = np.zeros(len(flat), np.float32)
         flat[found["at"]] = found["value"]
-    return codes, flat
+    return flat
 
 
 def pseudo_likelihoods(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -175,12 +215,14 @@ def pseudo_likelihoods(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """(``id_col``, n_words, log_likelihood, per_word) for every document.
 
     ``log_likelihood`` sums, over all words of the text, the log-chance of the word given its
-    neighbours on both sides, under a network trained on all of ``docs``. ``per_word``
-    is its mean, comparable between lengths. Null and blank texts have no words, a
+    neighbours on both sides, under a network trained on all of ``docs``. The network names the
+    commonest words and the lengths of all others, which their counts in ``docs`` then tell
+    apart. ``per_word`` is the mean, comparable between lengths. Null and blank texts have no words, a
     likelihood of 0 and a null mean. Repeated rows and null ids come back as they are;
     an empty table gives an empty result; other columns aren't read.
     """
-    codes, flat = train(docs, text_col, rounds)
+    known, others = lexicon(saved(word_counts(docs, text_col), "word-counts"))
+    flat = train(docs, known, text_col, rounds)
     kind = docs.schema[id_col].dataType.simpleString()
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -188,13 +230,22 @@ def pseudo_likelihoods(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         for batch in batches:
             done = 0
             for texts in text_batches(batch[text_col]):
-                line, sizes = coded(codes, texts)
+                line, sizes, shares, left = coded(known, texts)
                 chances = np.concatenate([np.zeros(0), *map(network.log_chances, pieces(line))])
                 starts = np.cumsum(sizes + WINDOW) - sizes - WINDOW
                 sums = np.append(0, np.cumsum(chances))
                 yield pd.DataFrame({id_col: batch[id_col].iloc[done:done + len(texts)].to_numpy(), "n_words": sizes,
-                                    "log_likelihood": sums[starts + sizes] - sums[starts]})
+                                    "log_likelihood": sums[starts + sizes] - sums[starts] + shares, "_word": left})
                 done += len(texts)
 
-    return docs.select(id_col, text_col).mapInPandas(score, f"`{id_col}` {kind}, n_words long, log_likelihood double") \
+    own = [id_col, "n_words", "log_likelihood"]
+    # Documents without other words get a key of their own, which no word equals, so that they don't meet in one task.
+    scored = docs.select(id_col, text_col) \
+        .mapInPandas(score, f"`{id_col}` {kind}, n_words long, log_likelihood double, _word array<string>") \
+        .withColumn("_row", F.monotonically_increasing_id()) \
+        .select("_row", *own, F.explode_outer("_word").alias("_word")) \
+        .withColumn("_word", F.coalesce("_word", F.concat(F.lit(" "), F.col("_row"))))
+    return scored.join(others, F.col("_word") == F.col("word"), "left") \
+        .groupBy("_row", *own).agg(F.sum("share").alias("_share")) \
+        .select(id_col, "n_words", (F.col("log_likelihood") + F.coalesce("_share", F.lit(0.0))).alias("log_likelihood")) \
         .withColumn("per_word", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))

@@ -85,6 +85,19 @@ def test_network_learns_to_predict_words_from_both_sides(spark):
     assert pseudo_likelihood.pseudo_likelihoods(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("known", [1 << 20, 1200])
+def test_rare_words_are_told_apart_by_their_counts(spark, monkeypatch, known):
+    """Made-up words of one length, all outside the network's vocabulary: only their counts differ."""
+    monkeypatch.setattr(pseudo_likelihood, "KNOWN", known)
+    common = " ".join(f"c{i}" for i in range(pseudo_likelihood.COMMON)) + " "
+    seldom = " ".join(f"seldom{i}" for i in range(10, 60))
+    docs = spark.createDataFrame([(0, common * 12), *[(i, seldom) for i in range(1, 9)],
+                                  (20, " ".join(f"gibber{i}" for i in range(10, 60)))], "doc_id long, text string")
+    got = {r["doc_id"]: r for r in pseudo_likelihood.pseudo_likelihoods(docs).collect()}
+    assert len(got) == 10 and got[20]["n_words"] == 50
+    assert abs(got[1]["per_word"] - got[20]["per_word"] - np.log(8)) < 1e-6
+
+
 def test_network_chances_sum_to_one():
     network = pseudo_likelihood.Network()
     around = np.array([3, 4, 0, 5, 6])
