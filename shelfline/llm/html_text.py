@@ -25,13 +25,14 @@ BLOCKS = set("""address article aside blockquote body caption center dd details
 ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
 SCOPES = set("ul ol dl table div article section body".split())
-# What isn't part of an article, by element and by the words in its class, id or role.
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# What isn't part of an article, by element and by its id, role or one of its classes.
 ASIDE = set("""aside button canvas dialog footer form head iframe input menu nav noembed noframes noscript object
     option script select style svg template textarea title xmp""".split())
 ASIDE_NAMES = set("""ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary
     contentinfo cookie cookies disqus footer menu nav navbar navigation newsletter notice notices pagination popup
     promo promotion related search share sharing sidebar social sponsor sponsored subscribe widget""".split())
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+ATTRIBUTES = re.compile(r"([^\s=>\"'/]++)(?:\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s>\"']++)))?+")
 
 
 class Node:
@@ -43,10 +44,20 @@ class Node:
         self.chars = self.link_chars = self.tags = self.link_tags = 0
 
 
+def _named_aside(tag: str) -> bool:
+    """Whether a start tag's id, role or one of its classes names something beside the article."""
+    for name, *values in ATTRIBUTES.findall(tag, re.match(r"<[^\s/>]+", tag).end()):
+        value = "".join(values).lower()
+        if name.lower() in ("class", "role") and not ASIDE_NAMES.isdisjoint(value.split()) \
+                or name.lower() == "id" and value.strip() in ASIDE_NAMES:
+            return True
+    return False
+
+
 def parse(html: str) -> Node:
     """The tree of a page. Unclosed and misnested elements end where browsers end them, nearly."""
     root = here = Node("body", None)
-    at = 0
+    at, named = 0, []
     while found := MARKUP.search(html, at):
         if found.start() > at:
             here.parts.append(html[at:found.start()])
@@ -74,10 +85,10 @@ def parse(html: str) -> Node:
             if node.tag in ended:
                 here = node.parent
             node = node.parent
-        names = " ".join("".join(x) for x in NAMES.findall(found[0])) if "=" in found[0] else ""
-        aside = tag in ASIDE or not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names.lower())) \
-            or tag == "header" and not _within(here, ("article", "main"))
+        aside = tag in ASIDE or tag == "header" and not _within(here, ("article", "main"))
         node = Node(tag, here, aside)
+        if not aside and tag not in HEADINGS and "=" in found[0] and _named_aside(found[0]):
+            named.append(node)
         here.parts.append(node)
         if tag in RAW:
             end = re.compile(rf"</{tag}\b[^>]*>?", re.I).search(html, at)
@@ -86,6 +97,15 @@ def parse(html: str) -> Node:
             here = node
     if at < len(html):
         here.parts.append(html[at:])
+    if named:
+        sizes: dict[int, int] = {}
+        for node in reversed(_in_order(root)):
+            own = sizes.get(id(node), 0) + sum(len(x) - x.count(" ") for x in node.parts if isinstance(x, str))
+            sizes[id(node)] = own
+            sizes[id(node.parent)] = sizes.get(id(node.parent), 0) + own
+        # A name alone doesn't set aside most of a page.
+        for node in named:
+            node.aside = 2 * sizes.get(id(node), 0) <= sizes[id(root)]
     return root
 
 

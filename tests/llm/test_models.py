@@ -150,3 +150,11 @@ def test_page_without_an_article_element():
     page = "<body><div><a href=a>one</a><a href=b>two</a><a href=c>three</a></div><div id=text><p>" \
         + "</p><p>".join(["A sentence of the page's main text, long enough to count."] * 4) + "</p></div></body>"
     assert html_text.main_text(page) == "\n\n".join(["A sentence of the page's main text, long enough to count."] * 4)
+
+
+def test_only_whole_names_set_parts_of_a_page_aside():
+    long = "A sentence of the page's main text, long enough to count."
+    page = f"""<article class="post has-sidebar"><h2 id="search">Search</h2><p>{long}</p><p>{long} <a href="/find?id=share">Link</a></p>
+        <section id="related-work"><p>{long}</p></section><div class="big ad"><p>buy</p></div><p id=share>send</p></article>"""
+    assert html_text.main_text(page).split("\n\n") == ["Search", long, f"{long} Link", long]
+    assert html_text.main_text(f"<div class=search><p>{long}</p><p>{long}</p></div><p>Short.</p>").startswith(long)
