@@ -36,12 +36,13 @@ ATTRIBUTES = re.compile(r"([^\s=>\"'/]++)(?:\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'
 
 
 class Node:
-    __slots__ = ("tag", "aside", "parent", "parts", "chars", "link_chars", "tags", "link_tags")
+    __slots__ = ("tag", "aside", "parent", "parts", "chars", "link_chars", "head_chars", "tags", "link_tags", "block")
 
     def __init__(self, tag: str, parent: Node | None, aside: bool = False):
         self.tag, self.parent, self.aside = tag, parent, aside
         self.parts: list[Node | str] = []
-        self.chars = self.link_chars = self.tags = self.link_tags = 0
+        self.chars = self.link_chars = self.head_chars = self.tags = self.link_tags = 0
+        self.block = tag in BLOCKS
 
 
 def _named_aside(tag: str) -> bool:
@@ -127,43 +128,76 @@ def _in_order(root: Node) -> list[Node]:
     return found
 
 
-def main_node(root: Node) -> Node:
-    """The node whose children have the largest sum of composite densities.
+def keep_main(root: Node) -> None:
+    """Takes out of a page what isn't dense enough to be main text.
 
     A node's density is its characters per tag, lowered as links take a larger part of
-    both. The lowest density on the way from the densest subtree up to the body is the
-    threshold; an ``article`` or ``main`` above the subtree that reaches it is the
-    main text with its headline."""
+    both. The node whose children have the largest sum of densities is main text, with the
+    ``article`` or ``main`` around it. The lowest density on the way from there up to the body
+    is the threshold for everything else: elements, and text that stands beside elements.
+    Headings before kept text in the same element stay too, as they are short by nature."""
     nodes = _in_order(root)
     for node in reversed(nodes):
-        own = sum(len(x) - x.count(" ") for x in node.parts if isinstance(x, str))
-        node.chars += own
+        node.parts = [x for x in node.parts if isinstance(x, str) or not x.aside]
+        node.chars += sum(len(x) - x.count(" ") for x in node.parts if isinstance(x, str))
         if node.tag == "a":
             node.link_chars, node.link_tags = node.chars, node.tags + 1
+        if node.tag in HEADINGS:
+            node.head_chars = node.chars
         if node.parent is not None:
             up = node.parent
             up.chars, up.link_chars = up.chars + node.chars, up.link_chars + node.link_chars
             up.tags, up.link_tags = up.tags + node.tags + 1, up.link_tags + node.link_tags
+            up.head_chars, up.block = up.head_chars + node.head_chars, up.block or node.block
     share = root.link_chars / max(1, root.chars)
 
-    def density(node: Node) -> float:
-        c, t = node.chars, max(1, node.tags)
+    def density(c: int, t: int, link_chars: int, link_tags: int) -> float:
         if not c:
             return 0.0
-        links, plain = max(1, node.link_chars), max(1, c - node.link_chars)
-        base = log(c / plain * node.link_chars + share * c + e)
-        return c / t * log(1 + c / links * t / max(1, node.link_tags)) / log(1 + base)
+        t, links, plain = max(1, t), max(1, link_chars), max(1, c - link_chars)
+        base = log(c / plain * link_chars + share * c + e)
+        return c / t * log(1 + c / links * t / max(1, link_tags)) / log(1 + base)
 
-    densities = {id(node): density(node) for node in nodes}
-    sums = {id(node): sum(densities[id(x)] for x in node.parts if isinstance(x, Node) and not x.aside)
-            for node in nodes}
+    densities = {id(x): density(x.chars, x.tags, x.link_chars, x.link_tags) for x in nodes}
+    sums = {id(node): sum(densities[id(x)] for x in node.parts if isinstance(x, Node)) for node in nodes}
     best = max(nodes, key=lambda node: sums[id(node)])
     path = [best]
     while path[-1].parent is not None:
         path.append(path[-1].parent)
     threshold = min(densities[id(node)] for node in path)
-    whole = [node for node in path if node.tag in ("article", "main") and densities[id(node)] >= threshold]
-    return whole[-1] if whole else best
+    top = max((i for i, node in enumerate(path) if node.tag in ("article", "main")), default=0)
+    above, whole = {id(node) for node in path[top + 1:]}, {id(path[top])}
+    for node in nodes:
+        if id(node.parent) in whole or id(node) not in above and node.chars and densities[id(node)] >= threshold:
+            whole.add(id(node))
+    held = set(whole)
+
+    def dense(run: list[Node | str]) -> bool:
+        inner = [x for x in run if isinstance(x, Node)]
+        chars = sum(len(x) - x.count(" ") for x in run if isinstance(x, str)) + sum(x.chars for x in inner)
+        return any(id(x) in held or id(x) in above for x in inner) or chars > 0 and density(
+            chars, sum(x.tags + 1 for x in inner), sum(x.link_chars for x in inner), sum(x.link_tags for x in inner)) >= threshold
+
+    def heading(node: Node) -> bool:
+        return 0 < node.chars == node.head_chars
+
+    for node in reversed(nodes):
+        if id(node) in whole or id(node) not in above and (heading(node) or not node.block):
+            continue
+        kept: list[Node | str] = []
+        run: list[Node | str] = []
+        for part in [*reversed(node.parts), None]:
+            if isinstance(part, str) or part is not None and not part.block:
+                run.append(part)
+                continue
+            if run and dense(run):
+                kept += run
+            run = []
+            if part is not None and (id(part) in held or kept and heading(part)):
+                kept.append(part)
+        node.parts = kept[::-1]
+        if kept:
+            held.add(id(node))
 
 
 def main_text(html: str | None) -> str:
@@ -171,7 +205,9 @@ def main_text(html: str | None) -> str:
     if not html:
         return ""
     blocks, line = [], []
-    open_: list[Node | str | None] = [main_node(parse(html))]
+    root = parse(html)
+    keep_main(root)
+    open_: list[Node | str | None] = [root]
     while open_:
         part = open_.pop()
         if isinstance(part, str):
@@ -185,7 +221,7 @@ def main_text(html: str | None) -> str:
                 line.append("\n")
             if part.tag in BLOCKS:
                 open_.append(None)
-            open_.extend(x for x in reversed(part.parts) if isinstance(x, str) or not x.aside)
+            open_.extend(reversed(part.parts))
     blocks.append("".join(line))
     return "\n\n".join(text for x in blocks if (text := " ".join(unescape(x).split())))
 

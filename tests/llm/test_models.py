@@ -152,6 +152,13 @@ def test_page_without_an_article_element():
     assert html_text.main_text(page) == "\n\n".join(["A sentence of the page's main text, long enough to count."] * 4)
 
 
+def test_page_text_in_several_sibling_containers():
+    a, b = (f"{x} sentence of the page's main text. " * 11 for x in ("First", "Second"))
+    page = f"<body><div><a href=a>one</a><a href=b>two</a></div><h1>Headline</h1><div><section><p>{a}</p><p>{a}</p></section>" \
+        f"<section><p>{b}</p><p>{b}</p><p>{b}</p><p>{b}</p></section></div><div><a href=c>three</a></div></body>"
+    assert html_text.main_text(page).split("\n\n") == ["Headline", *[a.strip()] * 2, *[b.strip()] * 4]
+
+
 def test_only_whole_names_set_parts_of_a_page_aside():
     long = "A sentence of the page's main text, long enough to count."
     page = f"""<article class="post has-sidebar"><h2 id="search">Search</h2><p>{long}</p><p>{long} <a href="/find?id=share">Link</a></p>
