@@ -1,7 +1,8 @@
 """The text and vector operators applied to a folder of Parquet tables.
 
 Every job has the form ``job(spark, tables_dir) -> DataFrame``. It reads whole tables:
-``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic), ``pages``
+``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic), ``benchmark``
+(item_id, text), ``pages``
 (page_id, url, html) and ``embeddings`` (vec_id, embedding, label).
 """
 
@@ -10,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm import byte_bpe, html_text, line_dedup, nearest, packing, pseudo_likelihood, simhash_dedup
-from shelfline.llm import site_quality, toxicity, vector_dedup
+from shelfline.llm import byte_bpe, decontamination, html_text, line_dedup, nearest, packing, pseudo_likelihood
+from shelfline.llm import simhash_dedup, site_quality, toxicity, vector_dedup
 from shelfline.sources.tables import read_table
 
 SHINGLE_WORDS = 4
@@ -74,3 +75,14 @@ def packing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """page_id, url, text and n_chars: the article of every page."""
     return html_text.page_texts(read_table(spark, tables_dir, "pages"))
+
+
+def benchmark_words_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """doc_id, its words inside ten-word passages of benchmark items, and a digest of those items."""
+    found = decontamination.benchmark_spans(read_table(spark, tables_dir, "documents"),
+                                            read_table(spark, tables_dir, "benchmark"))
+    items = F.sort_array(F.transform("items", lambda i: i.cast("string")))
+    return found.select("doc_id", "n_words", decontamination.span_words(F.col("spans")).alias("n_hit"),
+                        F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+                        (F.size("spans") > 0).alias("contaminated"))
