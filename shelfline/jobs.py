@@ -6,8 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.plans import (building_blocks, cleaning_jobs, history, lake, model, quarantine, replay, reports,
-                             warehouse)
+from shelfline.plans import (building_blocks, changes, cleaning_jobs, history, lake, mart, model, monthly, quarantine,
+                             replay, reports, warehouse)
 from shelfline.streaming import deliveries, files, first_arrival
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -20,7 +20,7 @@ def _jobs_of(module, suffix: str = "_job") -> dict[str, Job]:
 
 def all_jobs() -> dict[str, Job]:
     jobs: dict[str, Job] = {}
-    for module in (cleaning_jobs, quarantine, reports, history, warehouse, lake, replay, model, building_blocks,
-                   deliveries, files, first_arrival):
+    for module in (cleaning_jobs, quarantine, reports, history, warehouse, lake, changes, mart, monthly, replay, model,
+                   building_blocks, deliveries, files, first_arrival):
         jobs.update(_jobs_of(module))
     return jobs

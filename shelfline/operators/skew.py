@@ -52,6 +52,10 @@ def salted_join(probe: DataFrame, keys: DataFrame, key: str, hot: list, how: str
     ``condition`` optionally adds a predicate over columns whose names differ between
     the two sides; it needs a semi or anti join.
     """
+    if how == "left_semi":
+        probe = probe.where(F.col(key).isNotNull())
+    if condition is None and how == "left_semi" and not hot:
+        return probe.join(keys, key, how)
     if condition is None:
         return salt(probe, key, hot, salts).join(replicate(keys, key, hot, salts), [key, SALT], how).drop(SALT)
     p, b = salt(probe, key, hot, salts).alias("_p"), replicate(keys, key, hot, salts).alias("_b")

@@ -72,7 +72,8 @@ def clean_ratings(raw: DataFrame, books: DataFrame, carry: Sequence[str] = (),
                   hot_isbns: list | None = None) -> DataFrame:
     """Ratings whose ISBN equals, exactly as text, an ISBN of ``books``; ``hot_isbns``
     (books rated very often) are salted across tasks."""
-    return type_ratings(keep_referenced(raw, books, ["isbn"], hot_isbns), carry)
+    rows = raw.select("isbn", "user_id", "rating", *carry)  # whole rows are hashed to salt hot books
+    return type_ratings(keep_referenced(rows, books, ["isbn"], hot_isbns), carry)
 
 
 def is_explicit(rating: Column | str = "rating") -> Column:

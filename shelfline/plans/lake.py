@@ -30,6 +30,7 @@ from shelfline.plans.snapshot import Snapshot
 from shelfline.plans.steps import RunStopped, step_done
 from shelfline.plans.warehouse import TABLES, open_staging, row_counts, run_warehouse_load, seeded_warehouse
 from shelfline.sources import delimited, zones
+from shelfline.sources.catalog import CatalogTables
 from shelfline.sources.processed import ProcessedZone
 from shelfline.sources.tables import new_run_dir
 from shelfline.sources.versioned import VersionedTables
@@ -84,18 +85,12 @@ def run_lake(spark: SparkSession, files: DataFrame, registry: list[FileSpec], la
             continue
         accepted = checked.where((F.col("dataset") == name) & F.col("accepted")).select("path", "body", "sep")
         raw = delimited.bind(delimited.parsed(accepted), DATASETS[name])
-        if name == "books":
-            clean = cleaning.clean_books(raw)
-        elif name == "users":
-            clean = cleaning.clean_users(raw)
-        else:
+        if name == "ratings":
             # Written once parsed, so that counting the hot ISBNs doesn't parse the files again.
             location = new_run_dir(spark, "parsed-ratings")
             raw.write.parquet(location)
-            parsed = spark.read.schema(raw.schema).parquet(location)
-            clean = cleaning.clean_ratings(parsed, _reference_books(spark, processed),
-                                           hot_isbns=hot_keys(parsed, "isbn"))
-        processed.write(name, clean)
+            raw = spark.read.schema(raw.schema).parquet(location)
+        write_clean(spark, processed, name, raw)
         written[name] = processed.read(name, DATASETS[name].cleaned_schema)
         step_done(f"clean:{name}", stop_after)
 
@@ -112,6 +107,16 @@ def run_lake(spark: SparkSession, files: DataFrame, registry: list[FileSpec], la
     return LakeRun(report, delivered, processed)
 
 
+def write_clean(spark: SparkSession, processed: ProcessedZone, name: str, raw: DataFrame) -> None:
+    """Cleans the delivered rows of dataset ``name`` and replaces its processed data. Ratings are
+    read twice and need the processed books."""
+    if name == "ratings":
+        clean = cleaning.clean_ratings(raw, _reference_books(spark, processed), hot_isbns=hot_keys(raw, "isbn"))
+    else:
+        clean = {"books": cleaning.clean_books, "users": cleaning.clean_users}[name](raw)
+    processed.write(name, clean)
+
+
 def _reference_books(spark: SparkSession, processed: ProcessedZone) -> DataFrame:
     """Books that ratings are checked against: the processed books of this run, or of
     an earlier run when this one delivered none. Without any, ratings cannot be
@@ -124,8 +129,13 @@ def _reference_books(spark: SparkSession, processed: ProcessedZone) -> DataFrame
 def run_landing_to_warehouse(spark: SparkSession, snap: Snapshot, lake_root: str, warehouse,
                              run_id: str, stop_after: str | None = None) -> LakeRun:
     """lake run, then the warehouse load limited to the datasets it delivered."""
-    files = snap.table("landing_files")
-    registry = load_registry(snap.table("dataset_specs"))
+    return load_landing_files(spark, snap.table("landing_files"), load_registry(snap.table("dataset_specs")),
+                              lake_root, warehouse, run_id, stop_after)
+
+
+def load_landing_files(spark: SparkSession, files: DataFrame, registry: list[FileSpec], lake_root: str,
+                       warehouse: CatalogTables, run_id: str, stop_after: str | None = None) -> LakeRun | None:
+    """The same for a table of files; a run that already merged all tables does nothing."""
     done = warehouse.done_steps(run_id)
     lake = None
     if not {f"upsert:{n}" for n in TABLES} <= done:

@@ -39,15 +39,21 @@ def book_rating_summary(ratings: DataFrame) -> DataFrame:
     )
 
 
-def top_rated_books(ratings: DataFrame, book_rows: DataFrame, k: int = TOP_BOOKS) -> DataFrame:
-    """The ``k`` books with most explicit ratings (ties by ISBN), with their latest title.
+def kept_book_summary(snap: Snapshot) -> DataFrame:
+    """:func:`book_rating_summary` of the ratings that cleaning keeps. Ratings are reduced to one row
+    per ISBN before they meet the books, so popular books need no salting."""
+    ratings = cleaning.type_ratings(snap.table("rating_rows").where(F.col("isbn").isNotNull()))
+    return keep_referenced(book_rating_summary(ratings), snap.kept_books(), ["isbn"])
 
-    Counting is a partial aggregation; the ranking is a top-k (each task keeps its
-    best ``k``), never a global sort. Titles are looked up only for the ``k`` winners.
+
+def top_rated_books(summary: DataFrame, book_rows: DataFrame, k: int = TOP_BOOKS) -> DataFrame:
+    """The ``k`` books of ``summary`` with most explicit ratings (ties by ISBN), with their latest title.
+
+    The ranking is a top-k (each task keeps its best ``k``), never a global sort. Titles are looked
+    up only for the ``k`` winners.
     """
-    counts = (ratings.where(is_explicit("rating"))
-              .groupBy("isbn").agg(F.count(F.lit(1)).alias("explicit_ratings"),
-                                   F.avg("rating").alias("mean_rating")))
+    counts = summary.where(F.col("explicit") > 0).select(
+        "isbn", F.col("explicit").alias("explicit_ratings"), F.col("mean_explicit").alias("mean_rating"))
     top = counts.orderBy(F.desc("explicit_ratings"), F.asc("isbn")).limit(k)
     # The winners are at most k rows, so broadcasting them is bounded by k.
     top_b = F.broadcast(top.select("isbn"))
@@ -269,12 +275,12 @@ def ratings_against_warehouse_books(snap: Snapshot) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 def book_rating_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return book_rating_summary(Snapshot(spark, tables_dir).kept_ratings())
+    return kept_book_summary(Snapshot(spark, tables_dir))
 
 
 def top_rated_books_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     snap = Snapshot(spark, tables_dir)
-    return top_rated_books(snap.kept_ratings(), snap.table("book_rows"))
+    return top_rated_books(kept_book_summary(snap), snap.table("book_rows"))
 
 
 def country_rating_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -348,11 +354,10 @@ def ratings_against_warehouse_books_job(spark: SparkSession, tables_dir: str) ->
 
 # ---------------------------------------------------------------- added reports
 
-def publisher_rating_summary(ratings: DataFrame, book_rows: DataFrame) -> DataFrame:
+def publisher_rating_summary(summary: DataFrame, book_rows: DataFrame) -> DataFrame:
     """Per publisher (of each book's latest cleaned row): rated books, ratings,
-    explicit ratings and their mean. Ratings are reduced to one row per ISBN before
-    meeting the books, so popular books cost one row each."""
-    per_book = book_rating_summary(ratings).withColumn(
+    explicit ratings and their mean, from the ``summary`` of each book's ratings."""
+    per_book = summary.withColumn(
         "explicit_sum", F.col("mean_explicit") * F.col("explicit"))
     books = latest_books(book_rows).select("isbn", "publisher")
     joined = per_book.join(books, "isbn", "left")
@@ -377,7 +382,7 @@ def rater_activity(ratings: DataFrame) -> DataFrame:
 
 def publisher_rating_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     snap = Snapshot(spark, tables_dir)
-    return publisher_rating_summary(snap.kept_ratings(), snap.table("book_rows"))
+    return publisher_rating_summary(kept_book_summary(snap), snap.table("book_rows"))
 
 
 def rater_activity_job(spark: SparkSession, tables_dir: str) -> DataFrame:

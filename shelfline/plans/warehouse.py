@@ -1,10 +1,9 @@
 """Staging and warehouse: reset, bulk load, setup, drop and per-table upserts.
 
-Both areas hold the three tables books, users and ratings as versioned Parquet
-tables (:mod:`shelfline.sources.versioned`). An upsert computes delete-then-insert
-(:func:`shelfline.operators.keys.upsert`) into a new version and publishes it with
-one commit, so it is atomic per table and a failed write leaves the old rows
-readable.
+Both areas are schemas of the session's catalog with the tables books, users and ratings
+(:mod:`shelfline.sources.catalog`). An upsert computes delete-then-insert
+(:func:`shelfline.operators.keys.upsert`) into a new folder and then points the table
+there, so it is atomic per table and a failed write leaves the old rows readable.
 """
 
 from __future__ import annotations
@@ -20,9 +19,9 @@ from shelfline.plans.cleaning_jobs import publish_books, publish_ratings, publis
 from shelfline.plans.datasets import DATASETS, WAREHOUSE_DDL
 from shelfline.plans.snapshot import Snapshot
 from shelfline.plans.steps import step_done
+from shelfline.sources.catalog import CatalogTables, schema_name
 from shelfline.sources.processed import ProcessedZone
 from shelfline.sources.tables import new_run_dir
-from shelfline.sources.versioned import VersionedTables
 
 TABLES = ("books", "users", "ratings")
 # Upserts run books first, then ratings, then users.
@@ -30,21 +29,21 @@ UPSERT_ORDER = ("books", "ratings", "users")
 STAGING_DDL = {name: DATASETS[name].cleaned_ddl for name in TABLES}
 
 
-def open_warehouse(spark: SparkSession, root: str) -> VersionedTables:
-    return VersionedTables(spark, f"{root.rstrip('/')}/warehouse", WAREHOUSE_DDL)
+def open_warehouse(spark: SparkSession, root: str, schema: str | None = None) -> CatalogTables:
+    """The warehouse schema, by default named after the lake's root."""
+    return CatalogTables(spark, schema or schema_name(root, "warehouse"), f"{root.rstrip('/')}/warehouse", WAREHOUSE_DDL)
 
 
-def open_staging(spark: SparkSession, root: str) -> VersionedTables:
-    return VersionedTables(spark, f"{root.rstrip('/')}/staging", STAGING_DDL)
+def open_staging(spark: SparkSession, root: str, schema: str | None = None) -> CatalogTables:
+    return CatalogTables(spark, schema or schema_name(root, "staging"), f"{root.rstrip('/')}/staging", STAGING_DDL)
 
 
-def reset_staging(staging: VersionedTables, names=TABLES) -> None:
-    """Drops the staging tables and recreates them empty: each gets a new, empty
-    version, so nothing staged before is visible."""
+def reset_staging(staging: CatalogTables, names=TABLES) -> None:
+    """Drops the staging tables and creates them empty, with their schema if it is missing."""
     staging.create_empty_tables(list(names), step="reset")
 
 
-def bulk_load(spark: SparkSession, staging: VersionedTables, processed: ProcessedZone, name: str) -> None:
+def bulk_load(spark: SparkSession, staging: CatalogTables, processed: ProcessedZone, name: str) -> None:
     """Appends every processed part file of dataset ``name`` to its staging table.
 
     Columns bind by header name; NULL and the empty string stay distinct; text that
@@ -54,34 +53,34 @@ def bulk_load(spark: SparkSession, staging: VersionedTables, processed: Processe
     staging.commit(name, staging.read(name).unionByName(rows), step=f"load:{name}")
 
 
-def ensure_warehouse(warehouse: VersionedTables, names=TABLES) -> None:
-    """Creates missing warehouse tables empty; existing tables keep their rows."""
+def ensure_warehouse(warehouse: CatalogTables, names=TABLES) -> None:
+    """Creates the schema and its tables where missing; existing tables keep their rows."""
     missing = [name for name in names if not warehouse.exists(name)]
     if missing:
         warehouse.create_empty_tables(missing)
 
 
-def drop_warehouse(warehouse: VersionedTables, names=TABLES) -> dict[str, bool]:
+def drop_warehouse(warehouse: CatalogTables, names=TABLES) -> dict[str, bool]:
     return {name: warehouse.drop(name) for name in names}
 
 
-def upsert_table(warehouse: VersionedTables, name: str, staged: DataFrame,
+def upsert_table(warehouse: CatalogTables, name: str, staged: DataFrame,
                  keys=None, run_id: str | None = None, step: str | None = None) -> None:
-    """Publishes ``upsert(current, staged, keys)`` as the next version of ``name``."""
+    """Merges ``staged`` into ``name`` by ``keys``, rewriting only what the warehouse has to."""
     keys = list(keys or DATASETS[name].key)
-    target = warehouse.read(name)
+    target = warehouse.affected(name, staged)
     hot = hot_keys(target, keys[0]) if len(keys) == 1 else None
     merged = upsert(target, staged, keys, hot)
     warehouse.commit(name, merged, run_id=run_id, step=step or f"upsert:{name}")
 
 
-def import_tables(warehouse: VersionedTables, tables: dict[str, DataFrame]) -> None:
-    """Adopts existing tables as the first versions of a warehouse."""
+def import_tables(warehouse: CatalogTables, tables: dict[str, DataFrame]) -> None:
+    """Copies existing tables into a warehouse."""
     for name, df in tables.items():
         warehouse.commit(name, df, step=f"import:{name}")
 
 
-def row_counts(area: VersionedTables, names=TABLES) -> DataFrame:
+def row_counts(area: CatalogTables, names=TABLES) -> DataFrame:
     """One row per table: its name and current row count (0 when it does not exist)."""
     spark = area.spark
     parts = []
@@ -94,7 +93,7 @@ def row_counts(area: VersionedTables, names=TABLES) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def seeded_warehouse(spark: SparkSession, snap: Snapshot, root: str, names=TABLES) -> VersionedTables:
+def seeded_warehouse(spark: SparkSession, snap: Snapshot, root: str, names=TABLES) -> CatalogTables:
     """A warehouse whose current tables are those ``wh_*`` tables that the snapshot has,
     adopted in place (no copy)."""
     warehouse = open_warehouse(spark, root)
@@ -109,14 +108,14 @@ def publish_all(spark: SparkSession, snap: Snapshot, processed: ProcessedZone) -
     publish_ratings(spark, snap.table("rating_rows"), books, processed)
 
 
-def load_staging(spark: SparkSession, staging: VersionedTables, processed: ProcessedZone, names=TABLES) -> None:
+def load_staging(spark: SparkSession, staging: CatalogTables, processed: ProcessedZone, names=TABLES) -> None:
     reset_staging(staging, TABLES)
     for name in names:
         bulk_load(spark, staging, processed, name)
 
 
-def run_warehouse_load(spark: SparkSession, processed: ProcessedZone, staging: VersionedTables,
-                       warehouse: VersionedTables, names=TABLES, run_id: str | None = None,
+def run_warehouse_load(spark: SparkSession, processed: ProcessedZone, staging: CatalogTables,
+                       warehouse: CatalogTables, names=TABLES, run_id: str | None = None,
                        stop_after: str | None = None) -> None:
     """Resets and loads staging, ensures the warehouse and upserts each loaded dataset.
 
