@@ -173,11 +173,14 @@ class BucketedTables(CatalogTables):
         key = self.schemas[name][self.keys[name]]
         return F.pmod(F.xxhash64(F.col(key.name).cast(key.dataType)), F.lit(self.buckets)).cast("int").alias(BUCKET)
 
-    def _versions(self, name: str) -> dict[str, list[str]]:
-        """Complete versions, oldest first, each with the partitions that it holds."""
-        found = {v: folder_names(self.spark, f"{self.root}/{name}/{v}")
-                 for v in folder_names(self.spark, f"{self.root}/{name}")}
-        return {v: [p for p in held if p.startswith(f"{BUCKET}=")] for v, held in found.items() if _DONE in held}
+    def _versions(self, name: str) -> list[str]:
+        """Complete versions, oldest first."""
+        pattern, files = _hadoop(self.spark, f"{self.root}/{name}/*/{_DONE}")
+        return sorted(found.getPath().getParent().getName() for found in files.globStatus(pattern))
+
+    def _parts(self, name: str, version: str) -> dict[str, str]:
+        """The partitions that a version holds rows of, each with that version."""
+        return {p: version for p in folder_names(self.spark, f"{self.root}/{name}/{version}") if p.startswith(f"{BUCKET}=")}
 
     def _create_bucketed(self, name: str) -> None:
         self._create(name, f"{self.root}/{name}", f", {BUCKET} INT) USING parquet PARTITIONED BY ({BUCKET})")
@@ -188,9 +191,9 @@ class BucketedTables(CatalogTables):
             return
         self._create_bucketed(name)
         known = {r.key: r.value for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.sql_name(name)}").collect()}
-        if known.get("version") != list(versions)[-1]:
-            latest = {part: version for version, parts in versions.items() for part in parts}
-            self._repoint(name, latest, list(versions)[-1])
+        if known.get("version") != versions[-1]:
+            latest = {part: v for version in versions for part, v in self._parts(name, version).items()}
+            self._repoint(name, latest, versions[-1])
 
     def _repoint(self, name: str, parts: dict[str, str], version: str) -> None:
         """Points each partition ``bucket=n`` at its version."""
@@ -224,8 +227,7 @@ class BucketedTables(CatalogTables):
         shaped.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(location)
         self._create_bucketed(name)
         version = location.rsplit("/", 1)[-1]
-        written = [part for part in folder_names(self.spark, location) if part.startswith(f"{BUCKET}=")]
-        self._repoint(name, dict.fromkeys(written, version), version)
+        self._repoint(name, self._parts(name, version), version)
 
     def adopt(self, name: str, location: str) -> bool:
         """Copies Parquet data into the table's buckets; returns whether there was any."""

@@ -10,6 +10,14 @@ FROM rating_rows r
 WHERE EXISTS (SELECT 1 FROM first_book b WHERE b.isbn = r.isbn AND b.book_landed <= r.landed_at)
 """
 
+RELEASED_RATINGS_SQL = f"""
+WITH {KEPT_BOOKS},
+first_book AS (SELECT isbn, min(landed_at) AS book_landed FROM kept_books WHERE isbn IS NOT NULL GROUP BY isbn)
+SELECT r.isbn, {_STRICT.format('r.user_id')} AS user_id, {_STRICT.format('r.rating')} AS rating, r.landed_at,
+       b.book_landed AS released_at
+FROM rating_rows r JOIN first_book b ON b.isbn = r.isbn AND b.book_landed > r.landed_at
+"""
+
 DAILY_RATING_INTAKE_SQL = """
 WITH d AS (
   SELECT try_strptime(split_part(src_file, '/', 3), '%Y-%m-%d')::DATE AS batch_day, src_file, landed_at

@@ -14,6 +14,8 @@ CASES = [
      ["user_id", "age", "city", "state", "country"]),
     (deliveries.ratings_stream_upsert_job, replay_sql.RATINGS_STREAM_UPSERT_SQL, ["user_id", "isbn", "rating"]),
     (deliveries.ratings_stream_clean_job, sql.RATINGS_STREAM_CLEAN_SQL, ["isbn", "user_id", "rating", "landed_at"]),
+    (deliveries.released_ratings_job, sql.RELEASED_RATINGS_SQL,
+     ["isbn", "user_id", "rating", "landed_at", "released_at"]),
     (deliveries.daily_rating_intake_job, sql.DAILY_RATING_INTAKE_SQL,
      ["batch_day", "deliveries", "on_time_rows", "late_rows"]),
     (deliveries.late_rating_deliveries_job, sql.LATE_RATING_DELIVERIES_SQL, ["src_file", "landed_at", "late_rows"]),
