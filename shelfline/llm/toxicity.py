@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,21 +21,26 @@ SAMPLE_ROWS = 16384
 VOCABULARY = 2048
 # A term must occur in this share of the toxic documents, and in three of them: words
 # that only a few copies of one text share say nothing about others.
-LEAST_SHARE = 0.01
+LEAST_SHARE = 0.03
 # Log-odds of toxic against clean documents from which on a term is telling.
-LEAST_ODDS = 3.0
+LEAST_ODDS = 1.5
 GRADES = 3
+RIDGE = 3e-5
+# A document is toxic from this chance on, so that doubtful ones are left alone.
+LEAST_CHANCE = 0.7
+# Terms are rated per text, as if each text had so many more words: one word says little in a short one.
+MORE_WORDS = 400
 
 
-def terms(text: str | None) -> Counter:
-    """How often each word, and each beginning of a longer word ("stem~"), occurs."""
-    words = Counter(WORD.findall((text or "").lower()))
-    found = Counter(words)
-    for word, n in words.items():
-        for size in STEMS:
-            if len(word) > size:
-                found[f"{word[:size]}~"] += n
-    return found
+def terms(text: str | None, wanted: Container[str] | None = None) -> dict[str, float]:
+    """The rate, in percent, of each word and of each beginning of longer words ("stem~") in a text.
+
+    Different words count once, so a word repeated for its own sake weighs no more. With ``wanted``, only
+    those terms are returned."""
+    words = set(WORD.findall((text or "").lower()))
+    found = Counter(t for word in words for t in (word, *(f"{word[:size]}~" for size in STEMS if len(word) > size))
+                    if wanted is None or t in wanted)
+    return {t: 100 * n / (len(words) + MORE_WORDS) for t, n in found.items()}
 
 
 @dataclass
@@ -46,13 +51,7 @@ class SeverityModel:
 
     def at_least(self, text: str | None) -> np.ndarray:
         """The chances that a text's grade is at least 1, 2, ..."""
-        words = Counter(WORD.findall((text or "").lower()))
-        counts: Counter = Counter()
-        for word, n in words.items():
-            for term in (word, *(f"{word[:size]}~" for size in STEMS if len(word) > size)):
-                if term in self.weights:
-                    counts[term] += n
-        score = sum(self.weights[term] * np.log1p(n) for term, n in counts.items())
+        score = sum(self.weights[term] * rate for term, rate in terms(text, self.weights).items())
         return 1 / (1 + np.exp(np.clip(self.thresholds - score, -50, 50)))
 
 
@@ -90,13 +89,13 @@ def fit_ordinal(row: np.ndarray, column: np.ndarray, value: np.ndarray, grades:
 
 def fit_severity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col: str = "doc_id",
                  text_col: str = "text", sample_rows: int = SAMPLE_ROWS) -> SeverityModel:
-    """Fits the model on at most ``sample_rows`` labelled documents.
+    """Fits the model on at most ``sample_rows`` labelled documents, up to half of them toxic and half clean.
 
     Terms are counted over the sample by Spark; the ``VOCABULARY`` terms that tell the
     labels apart best are kept. Labels above 1 are grades already. A yes/no label is
-    refined: toxic documents are graded 1 to 3 by how often such terms occur in them.
+    refined: toxic documents are graded 1 to 3 by the rate of such terms in them.
     Without a toxic and a clean document nothing is toxic."""
-    sample = labelled_sample(docs, labels, label_col, sample_rows, id_col, text_col)
+    sample = labelled_sample(docs, labels, label_col, sample_rows, id_col, text_col, by_class=True)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -120,32 +119,34 @@ def fit_severity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", i
         .orderBy(F.desc("evidence"), "term").limit(VOCABULARY).collect()
     names = {r["term"]: i for i, r in enumerate(vocabulary)}
 
-    @F.pandas_udf("array<struct<term:int,n:int>>")
+    @F.pandas_udf("array<struct<term:int,rate:double>>")
     def entries(texts: pd.Series) -> pd.Series:
-        return pd.Series([[{"term": names[t], "n": n} for t, n in terms(text).items() if t in names]
-                          for text in texts])
+        return pd.Series([[{"term": names[t], "rate": rate} for t, rate in terms(text, names).items()] for text in texts])
 
     rows = sample.select("label", entries("text").alias("found")).collect()
-    row, column, n = (np.array(x, np.int64) for x in (
-        [i for i, r in enumerate(rows) for _ in r["found"]],
-        [f["term"] for r in rows for f in r["found"]], [f["n"] for r in rows for f in r["found"]]))
+    row, column = (np.array(x, np.int64) for x in (
+        [i for i, r in enumerate(rows) for _ in r["found"]], [f["term"] for r in rows for f in r["found"]]))
+    rate = np.array([f["rate"] for r in rows for f in r["found"]])
     grades = np.array([max(0, r["label"]) for r in rows])
     if grades.max() == 1:
-        amount = np.bincount(row, n, len(rows)) if len(row) else np.zeros(len(rows))
+        amount = np.bincount(row, rate, len(rows)) if len(row) else np.zeros(len(rows))
         cuts = np.quantile(amount[grades == 1], [k / GRADES for k in range(1, GRADES)])
         grades = np.where(grades == 1, 1 + (amount[:, None] > cuts).sum(axis=1), 0)
-    weights, thresholds = fit_ordinal(row, column, np.log1p(n), grades, len(names))
+    weights, thresholds = fit_ordinal(row, column, rate, grades, len(names), ridge=RIDGE)
+    # The sample holds more toxic documents than all labels do; their true share moves the thresholds.
+    every = labels.agg(F.count_if(F.col(label_col) > 0), F.count_if(F.col(label_col) <= 0)).first()
+    thresholds = thresholds + np.log(sizes[0] / sizes[1]) - np.log(every[0] / every[1])
     return SeverityModel({t: float(weights[i]) for t, i in names.items()}, thresholds)
 
 
 def severity(text: Column, model: SeverityModel) -> Column:
-    """Struct of ``severity``, the expected grade, and ``toxic``, whether grade 1 or more is likelier than 0.
+    """Struct of ``severity``, the expected grade, and ``toxic``, whether grade 1 or more is likely enough.
 
     Null and empty texts hold no terms and are clean."""
     @F.pandas_udf("severity double, toxic boolean")
     def score(texts: pd.Series) -> pd.DataFrame:
         chances = [model.at_least(t) for t in texts]
-        return pd.DataFrame({"severity": [float(c.sum()) for c in chances], "toxic": [bool(c[0] >= 0.5) for c in chances]})
+        return pd.DataFrame({"severity": [float(c.sum()) for c in chances], "toxic": [bool(c[0] >= LEAST_CHANCE) for c in chances]})
 
     return score(text)
 
