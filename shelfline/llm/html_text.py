@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from math import e, log
@@ -25,6 +26,7 @@ BLOCKS = set("""address article aside blockquote body caption center dd details
 ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
 SCOPES = set("ul ol dl table div article section body".split())
+ITEMS = set(ENDS)
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # What isn't part of an article, by element and by its id, role or one of its classes.
 ASIDE = set("""aside button canvas dialog footer form head iframe input menu nav noembed noframes noscript object
@@ -32,25 +34,41 @@ ASIDE = set("""aside button canvas dialog footer form head iframe input menu nav
 ASIDE_NAMES = set("""ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary
     contentinfo cookie cookies disqus footer menu nav navbar navigation newsletter notice notices pagination popup
     promo promotion related search share sharing sidebar social sponsor sponsored subscribe widget""".split())
+# Words that such names are joined with, as in "comment-list", without changing what they mean.
+JOINED_NAMES = ASIDE_NAMES | set("""area bar block bottom box button buttons container content form global group header inner
+    items left links list main message modal outer page panel posts primary right secondary section site slot thread top
+    unit user wrap wrapper""".split())
+SENTENCE = re.compile(r"\w[^.!?]{25,}[.!?][\"'”’»)]*\s*\Z")
 ATTRIBUTES = re.compile(r"([^\s=>\"'/]++)(?:\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s>\"']++)))?+")
 
 
 class Node:
-    __slots__ = ("tag", "aside", "parent", "parts", "chars", "link_chars", "head_chars", "tags", "link_tags", "block")
+    __slots__ = ("tag", "aside", "parent", "parts", "chars", "link_chars", "head_chars", "tags", "link_tags", "block", "depth",
+                 "paragraph", "item", "speaks")
 
     def __init__(self, tag: str, parent: Node | None, aside: bool = False):
         self.tag, self.parent, self.aside = tag, parent, aside
         self.parts: list[Node | str] = []
         self.chars = self.link_chars = self.head_chars = self.tags = self.link_tags = 0
         self.block = tag in BLOCKS
+        self.speaks = False  # whether a block in it holds a sentence
+        # The nearest open paragraph and list or table item that a start tag in here could end.
+        inner = parent is not None and tag not in SCOPES
+        self.depth = parent.depth + 1 if parent is not None else 0
+        self.paragraph = self if tag == "p" else parent.paragraph if inner else None
+        self.item = self if tag in ITEMS else parent.item if inner else None
+
+
+def _is_aside(name: str) -> bool:
+    words = re.split("[-_]+", name)
+    return not ASIDE_NAMES.isdisjoint(words) and JOINED_NAMES.issuperset(words)
 
 
 def _named_aside(tag: str) -> bool:
     """Whether a start tag's id, role or one of its classes names something beside the article."""
     for name, *values in ATTRIBUTES.findall(tag, re.match(r"<[^\s/>]+", tag).end()):
         value = "".join(values).lower()
-        if name.lower() in ("class", "role") and not ASIDE_NAMES.isdisjoint(value.split()) \
-                or name.lower() == "id" and value.strip() in ASIDE_NAMES:
+        if name.lower() in ("class", "role", "id") and any(map(_is_aside, value.split())):
             return True
     return False
 
@@ -58,7 +76,16 @@ def _named_aside(tag: str) -> bool:
 def parse(html: str) -> Node:
     """The tree of a page. Unclosed and misnested elements end where browsers end them, nearly."""
     root = here = Node("body", None)
-    at, named = 0, []
+    at, named, articles, opened = 0, [], [], Counter()
+
+    def leave(node: Node) -> Node:
+        """Closes everything open up to ``node``, itself included."""
+        inner = here
+        while inner is not node.parent:
+            opened[inner.tag] -= 1
+            inner = inner.parent
+        return inner
+
     while found := MARKUP.search(html, at):
         if found.start() > at:
             here.parts.append(html[at:found.start()])
@@ -66,11 +93,11 @@ def parse(html: str) -> Node:
         if not tag:
             continue
         if found[1]:
-            node = here
-            while node is not root and node.tag != tag:
-                node = node.parent
-            if node is not root:
-                here = node.parent
+            if opened[tag]:
+                node = here
+                while node.tag != tag:
+                    node = node.parent
+                here = leave(node)
             elif tag == "p" or tag in BLOCKS:
                 here.parts.append(Node("p", here))
             continue
@@ -78,16 +105,18 @@ def parse(html: str) -> Node:
             continue
         if tag == "head" or (tag in BLOCKS and tag != "p" and here.tag == "head"):
             while here is not root and here.tag == "head":
-                here = here.parent
-        ended = {"p"} if tag in BLOCKS else set()
-        ended |= ENDS.get(tag, set())
-        node = here if ended else root
-        while node is not root and node.tag not in SCOPES - ended:
-            if node.tag in ended:
-                here = node.parent
-            node = node.parent
-        aside = tag in ASIDE or tag == "header" and not _within(here, ("article", "main"))
+                here = leave(here)
+        ended = [here.paragraph] if tag in BLOCKS and here.paragraph else []
+        item = here.item if tag in ENDS else None
+        while item is not None:
+            ended += [item] if item.tag in ENDS[tag] else []
+            item = item.parent.item
+        if ended:
+            here = leave(min(ended, key=lambda node: node.depth))
+        aside = tag in ASIDE or tag == "header" and not opened["article"] and not opened["main"]
         node = Node(tag, here, aside)
+        if tag in ("article", "main"):
+            articles.append(node)
         if not aside and tag not in HEADINGS and "=" in found[0] and _named_aside(found[0]):
             named.append(node)
         here.parts.append(node)
@@ -96,6 +125,7 @@ def parse(html: str) -> Node:
             at = end.end() if end else len(html)
         elif tag not in VOID:
             here = node
+            opened[tag] += 1
     if at < len(html):
         here.parts.append(html[at:])
     if named:
@@ -104,20 +134,17 @@ def parse(html: str) -> Node:
             own = sizes.get(id(node), 0) + sum(len(x) - x.count(" ") for x in node.parts if isinstance(x, str))
             sizes[id(node)] = own
             sizes[id(node.parent)] = sizes.get(id(node.parent), 0) + own
-        # A name alone doesn't set aside most of a page.
+        # A name sets aside neither an article element nor, without one, most of a page.
+        around: set[int] = set()
+        for node in articles:
+            while node is not None and id(node) not in around:
+                around.add(id(node))
+                node = node.parent
         for node in named:
-            node.aside = 2 * sizes.get(id(node), 0) <= sizes[id(root)]
+            node.aside = id(node) not in around if articles else 2 * sizes.get(id(node), 0) <= sizes[id(root)]
     return root
 
 
-def _within(node: Node | None, tags: tuple[str, ...]) -> bool:
-    while node is not None:
-        if node.tag in tags:
-            return True
-        node = node.parent
-    return False
-
-
 def _in_order(root: Node) -> list[Node]:
     """All nodes that aren't set aside, parents before children."""
     found, open_ = [], [root]
@@ -135,7 +162,8 @@ def keep_main(root: Node) -> None:
     both. The node whose children have the largest sum of densities is main text, with the
     ``article`` or ``main`` around it. The lowest density on the way from there up to the body
     is the threshold for everything else: elements, and text that stands beside elements.
-    Headings before kept text in the same element stay too, as they are short by nature."""
+    Elements that hold a sentence and few links stay as well, with their short blocks, and so do
+    headings before kept text in the same element."""
     nodes = _in_order(root)
     for node in reversed(nodes):
         node.parts = [x for x in node.parts if isinstance(x, str) or not x.aside]
@@ -144,11 +172,16 @@ def keep_main(root: Node) -> None:
             node.link_chars, node.link_tags = node.chars, node.tags + 1
         if node.tag in HEADINGS:
             node.head_chars = node.chars
+        if node.tag in BLOCKS and not node.speaks:
+            own = [x if isinstance(x, str) else x.parts[-1] if x.tag not in BLOCKS and x.parts and isinstance(x.parts[-1], str) else ""
+                   for x in node.parts]
+            node.speaks = bool(SENTENCE.search("".join(own)[-400:]))
         if node.parent is not None:
             up = node.parent
             up.chars, up.link_chars = up.chars + node.chars, up.link_chars + node.link_chars
             up.tags, up.link_tags = up.tags + node.tags + 1, up.link_tags + node.link_tags
             up.head_chars, up.block = up.head_chars + node.head_chars, up.block or node.block
+            up.speaks = up.speaks or node.speaks
     share = root.link_chars / max(1, root.chars)
 
     def density(c: int, t: int, link_chars: int, link_tags: int) -> float:
@@ -168,7 +201,8 @@ def keep_main(root: Node) -> None:
     top = max((i for i, node in enumerate(path) if node.tag in ("article", "main")), default=0)
     above, whole = {id(node) for node in path[top + 1:]}, {id(path[top])}
     for node in nodes:
-        if id(node.parent) in whole or id(node) not in above and node.chars and densities[id(node)] >= threshold:
+        if id(node.parent) in whole or id(node) not in above and node.chars and (
+                densities[id(node)] >= threshold or node.speaks and 4 * node.link_chars < node.chars):
             whole.add(id(node))
     held = set(whole)
 

@@ -1,5 +1,7 @@
 """Classifiers, the language model, vector search and page texts."""
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -165,3 +167,30 @@ def test_only_whole_names_set_parts_of_a_page_aside():
         <section id="related-work"><p>{long}</p></section><div class="big ad"><p>buy</p></div><p id=share>send</p></article>"""
     assert html_text.main_text(page).split("\n\n") == ["Search", long, f"{long} Link", long]
     assert html_text.main_text(f"<div class=search><p>{long}</p><p>{long}</p></div><p>Short.</p>").startswith(long)
+
+
+def test_parts_beside_an_article_element_are_never_the_article():
+    short, advert = "A short note about nothing much, kept whole.", "Buy this now, it is the best you can get today. " * 20
+    page = f"<body><div class=ad><p>{advert}</p></div><article><p>{short}</p><div class=comments><p>{advert}</p></div></article></body>"
+    assert html_text.main_text(page) == short
+
+
+def test_joined_names_set_parts_aside():
+    long = "A sentence of the page's main text, long enough to count."
+    for name in ("sidebar-box", "comment-list", "comments-section", "cookie-banner", "site_footer", "top-nav"):
+        assert html_text.main_text(f"<article><p>{long}</p><div class='x {name}'><p>{long} No.</p></div></article>") == long
+    for name in ("has-sidebar", "related-work", "binary-search", "advanced"):
+        assert html_text.main_text(f"<article><p>{long}</p><div id={name}><p>Yes.</p></div></article>") == f"{long}\n\nYes."
+
+
+def test_short_blocks_of_other_containers_stay():
+    long = "A sentence of the page's main text, long enough to count."
+    page = f"<div><a href=a>one</a> <a href=b>two</a></div><div><p>{long}</p><p>{long}</p><p>{long}</p></div>" \
+        f"<div><p>{long}</p><p>Short one.</p></div><div><a href=c>three</a></div>"
+    assert html_text.main_text(page).split("\n\n") == [long] * 4 + ["Short one."]
+
+
+def test_broken_pages_take_time_in_proportion():
+    start = time.perf_counter()
+    text = html_text.main_text("<article><p>one" + "<b>x<h2>y" * 100_000 + "</i>" * 100_000 + "<td>z" * 50_000)
+    assert text.startswith("one") and time.perf_counter() - start < 60
