@@ -6,16 +6,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.sources.tables import new_run_dir
+from shelfline.operators.components import connected_groups
+from shelfline.sources.tables import saved
 
-
-def saved(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written below the session's shared folder and read back.
-
-    Cuts the lineage with files that outlive any executor."""
-    path = new_run_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["block_pairs", "connected_groups", "link", "saved"]
 
 
 def block_pairs(rows: DataFrame, keys: list[str], spread_by: Column, block_rows: int) -> DataFrame:
@@ -48,36 +42,3 @@ def link(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
         np.minimum.at(root, high[apart], low[apart])
         while (root[root] != root).any():
             root[:] = root[root]
-
-
-def connected_groups(links: DataFrame) -> DataFrame:
-    """(node, component): the smallest node reachable from each node named in ``links``.
-
-    ``links`` has two long columns; order, repeats and self-links don't matter. Every round
-    hangs each node's larger neighbours, then its smaller ones, on its smallest neighbour,
-    until each group is a star around its smallest node. Rounds grow with the logarithm of
-    a group's diameter. Every round is written to the shared folder; nothing but two sums
-    per round reaches the driver. A node that has only self-links is left out.
-    """
-    x, y = links.columns
-    edges = links.where(F.col(x) != F.col(y)) \
-        .select(F.greatest(x, y).alias("node"), F.least(x, y).alias("to")).distinct()
-    edges, before = saved(edges, "links"), None
-    while True:
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "to").cast("decimal(38,0)"))).first()
-        if now == before or not now[0]:
-            smallest = edges.select(F.col("to").alias("node"), "to").distinct()
-            return edges.unionByName(smallest).withColumnRenamed("to", "component")
-        before = now
-        both = edges.unionByName(edges.select(F.col("to").alias("node"), F.col("node").alias("to")))
-        # Written first, so that both sides of the join are plain scans and a hub's rows can be split.
-        least = saved(both.groupBy("node").agg(F.min("to").alias("least"))
-                      .select("node", F.least("node", "least").alias("least")), "links")
-        outer = both.join(least, "node").where(F.col("to") > F.col("node")) \
-            .select(F.col("to").alias("node"), F.col("least").alias("to")).distinct()
-        nearest = outer.groupBy("node").agg(F.min("to").alias("least"))
-        inner = outer.join(nearest, "node").select(F.explode(F.array(
-            F.struct("node", F.col("least").alias("to")),
-            F.struct(F.col("to").alias("node"), F.col("least").alias("to")))).alias("e")) \
-            .select("e.node", "e.to").where(F.col("node") != F.col("to")).distinct()
-        edges = saved(inner, "links")
