@@ -38,7 +38,7 @@ ASIDE_NAMES = set("""ad ads advert advertisement advertising banner breadcrumb b
 JOINED_NAMES = ASIDE_NAMES | set("""area bar block bottom box button buttons container content form global group header inner
     items left links list main message modal outer page panel posts primary right secondary section site slot thread top
     unit user wrap wrapper""".split())
-SENTENCE = re.compile(r"\w[^.!?]{25,}[.!?][\"'”’»)]*\s*\Z")
+SENTENCE_CHARS = 25
 ATTRIBUTES = re.compile(r"([^\s=>\"'/]++)(?:\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s>\"']++)))?+")
 
 
@@ -59,6 +59,11 @@ class Node:
         self.item = self if tag in ITEMS else parent.item if inner else None
 
 
+def _ends_in_sentence(text: str) -> bool:
+    text = text.rstrip(" \t\r\n\"'”’»)")
+    return text[-1:] in tuple(".!?") and len(text) - max(text.rfind(mark, 0, -1) for mark in ".!?") > SENTENCE_CHARS
+
+
 def _is_aside(name: str) -> bool:
     words = re.split("[-_]+", name)
     return not ASIDE_NAMES.isdisjoint(words) and JOINED_NAMES.issuperset(words)
@@ -175,7 +180,7 @@ def keep_main(root: Node) -> None:
         if node.tag in BLOCKS and not node.speaks:
             own = [x if isinstance(x, str) else x.parts[-1] if x.tag not in BLOCKS and x.parts and isinstance(x.parts[-1], str) else ""
                    for x in node.parts]
-            node.speaks = bool(SENTENCE.search("".join(own)[-400:]))
+            node.speaks = _ends_in_sentence("".join(own))
         if node.parent is not None:
             up = node.parent
             up.chars, up.link_chars = up.chars + node.chars, up.link_chars + node.link_chars

@@ -32,14 +32,14 @@ LEAST_CHANCE = 0.7
 MORE_WORDS = 400
 
 
-def terms(text: str | None, wanted: Container[str] | None = None) -> dict[str, float]:
+def terms(text: str | None, beginnings: Container[str] | None = None) -> dict[str, float]:
     """The rate, in percent, of each word and of each beginning of longer words ("stem~") in a text.
 
-    Different words count once, so a word repeated for its own sake weighs no more. With ``wanted``, only
-    those terms are returned."""
+    Different words count once, so a word repeated for its own sake weighs no more. With
+    ``beginnings``, only words that start with one of those four letters are looked at."""
     words = set(WORD.findall((text or "").lower()))
-    found = Counter(t for word in words for t in (word, *(f"{word[:size]}~" for size in STEMS if len(word) > size))
-                    if wanted is None or t in wanted)
+    chosen = words if beginnings is None else [word for word in words if word[:STEMS[0]] in beginnings]
+    found = Counter(t for word in chosen for t in (word, *(f"{word[:size]}~" for size in STEMS if len(word) > size)))
     return {t: 100 * n / (len(words) + MORE_WORDS) for t, n in found.items()}
 
 
@@ -49,9 +49,12 @@ class SeverityModel:
     weights: dict[str, float]
     thresholds: np.ndarray
 
+    def __post_init__(self):
+        self.beginnings = {term.rstrip("~")[:STEMS[0]] for term in self.weights}
+
     def at_least(self, text: str | None) -> np.ndarray:
         """The chances that a text's grade is at least 1, 2, ..."""
-        score = sum(self.weights[term] * rate for term, rate in terms(text, self.weights).items())
+        score = sum(self.weights.get(term, 0.0) * rate for term, rate in terms(text, self.beginnings).items())
         return 1 / (1 + np.exp(np.clip(self.thresholds - score, -50, 50)))
 
 
@@ -121,7 +124,8 @@ def fit_severity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", i
 
     @F.pandas_udf("array<struct<term:int,rate:double>>")
     def entries(texts: pd.Series) -> pd.Series:
-        return pd.Series([[{"term": names[t], "rate": rate} for t, rate in terms(text, names).items()] for text in texts])
+        return pd.Series([[{"term": names[t], "rate": rate} for t, rate in terms(text).items() if t in names]
+                          for text in texts])
 
     rows = sample.select("label", entries("text").alias("found")).collect()
     row, column = (np.array(x, np.int64) for x in (
