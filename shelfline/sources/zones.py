@@ -167,13 +167,12 @@ def inference_report(files: DataFrame, registry: list[FileSpec]) -> DataFrame:
         raw = scan_dataset(files, registry, dataset)
         cols = list(DATASETS[dataset].raw_columns)
         types = infer_types(raw, cols)
-        for c in cols:
-            typed = F.col(c).try_cast(types[c])
-            rows.append(raw.agg(
-                F.count(c).alias("values"),
-                F.count(F.when(typed.cast("string") != F.col(c), 1)).alias("altered_values"))
-                .select(F.lit(dataset).alias("dataset"), F.lit(c).alias("column_name"),
-                        F.lit(types[c]).alias("inferred_type"), "values", "altered_values"))
+        # One aggregation for all columns: the files are parsed once for the types and once for this.
+        found = raw.agg(F.array(*[F.struct(
+            F.lit(dataset).alias("dataset"), F.lit(c).alias("column_name"), F.lit(types[c]).alias("inferred_type"),
+            F.count(c).alias("values"),
+            F.count(F.when(F.col(c).try_cast(types[c]).cast("string") != F.col(c), 1)).alias("altered_values")) for c in cols]).alias("found"))
+        rows.append(found.select(F.explode("found").alias("column")).select("column.*"))
     if not rows:
         return spark.createDataFrame([], "dataset STRING, column_name STRING, inferred_type STRING, "
                                          "values BIGINT, altered_values BIGINT")

@@ -19,12 +19,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline.operators.skew import hot_keys, salted_join
 from shelfline.plans import cleaning
 from shelfline.plans.datasets import DATASETS, RUN_ORDER, FileSpec, load_registry
 from shelfline.plans.snapshot import Snapshot
 from shelfline.sources import delimited, zones
 from shelfline.sources.processed import read_processed, write_processed
-from shelfline.sources.tables import new_run_dir
+from shelfline.sources.tables import new_run_dir, saved
 from shelfline.sources.versioned import VersionedTables
 from shelfline.streaming.upserts import delivery_stream
 
@@ -76,10 +77,9 @@ class LandingFileSink:
             else:
                 books = self.index.read("book_index").select("isbn", F.col("file_landed").alias("book_landed")) \
                     if self.index.exists("book_index") else self.spark.createDataFrame([], "isbn STRING, book_landed TIMESTAMP_NTZ")
-                kept = raw.alias("r").join(
-                    books.alias("b"),
-                    (F.col("r.isbn") == F.col("b.isbn")) & (F.col("b.book_landed") <= F.col("r.file_landed")),
-                    "left_semi")
+                parsed = saved(raw.select("isbn", "user_id", "rating", "path", "file_landed"), "parsed-ratings")
+                kept = salted_join(parsed, books, "isbn", hot_keys(parsed, "isbn"), "left_semi",
+                                   condition=F.col("book_landed") <= F.col("file_landed"))
                 clean = cleaning.type_ratings(kept, ["path"])
             location = self._new(f"processed/{name}", batch_id)
             write_processed(clean, location)

@@ -39,26 +39,28 @@ class FirstArrivalSink:
             return
         arrivals = batch.groupBy("src_file").agg(F.min("landed_at").alias("landed_at"))
         if self.tables.exists("ingested"):
-            # A delivery split over two batches goes on; a later re-send of the file doesn't.
+            # A delivery split over two batches goes on, and one that landed before what was read first
+            # takes its place; a later re-send of the file doesn't.
             seen = self.tables.read("ingested").withColumnRenamed("landed_at", "first_landed")
             arrivals = arrivals.join(seen, "src_file", "left") \
-                .where(F.col("first_landed").isNull() | (F.col("landed_at") == F.col("first_landed"))) \
+                .where(F.col("first_landed").isNull() | (F.col("landed_at") <= F.col("first_landed"))) \
                 .select("src_file", "landed_at")
         location = f"{self.out}/rows/batch={batch_id:09d}/{uuid.uuid4().hex}"
         batch.join(arrivals, list(DELIVERY), "left_semi").select(*ROW_COLUMNS).write.parquet(location)
         self.tables.record("rows", location, STREAM_ID, f"rows:{batch_id}")
         ingested = arrivals if not self.tables.exists("ingested") else \
-            self.tables.read("ingested").unionByName(arrivals).distinct()
+            self.tables.read("ingested").unionByName(arrivals).groupBy("src_file").agg(F.min("landed_at").alias("landed_at"))
         self.tables.commit("ingested", ingested, run_id=STREAM_ID, step=step)
 
     def rows(self) -> DataFrame:
-        """Rows kept by completed batches (the latest attempt of each)."""
+        """Rows of each file's first arrival, from completed batches (the latest attempt of each)."""
         done = self.tables.done_steps(STREAM_ID)
         locations = [loc for step, loc in self.tables.step_locations("rows").items()
                      if "batch:" + step.removeprefix("rows:") in done]
         if not locations:
             return self.spark.createDataFrame([], ROWS_DDL)
-        return self.spark.read.schema(ROWS_DDL).parquet(*locations)
+        rows = self.spark.read.schema(ROWS_DDL).parquet(*locations)
+        return rows.join(self.tables.read("ingested"), list(DELIVERY), "left_semi").select(*ROW_COLUMNS)
 
 
 def ingest_first_arrivals(snap: Snapshot, out: str, checkpoint: str) -> DataFrame:

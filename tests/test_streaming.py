@@ -113,6 +113,9 @@ def test_first_arrival_remembers_files_across_runs(spark):
     sink(later, 1)
     sink(later, 1)  # a redone batch changes nothing
     assert sorted(r.user_id for r in sink.rows().collect()) == ["1", "2", "4"]
+    # What landed before all that was read so far is the first arrival after all.
+    sink(later.where("src_file = 'b'").withColumns({"user_id": F.lit("5"), "landed_at": F.lit("2026-01-15").cast("timestamp_ntz")}), 2)
+    assert sorted(r.user_id for r in sink.rows().collect()) == ["1", "2", "5"]
 
 
 def test_upserts_join_split_deliveries_and_ignore_older_ones(spark):
