@@ -6,8 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.plans import (audience, building_blocks, changes, cleaning_jobs, history, key_discovery, lake, locations, mart,
-                             model, monthly, quarantine, replay, reports, warehouse, withdrawal, works)
+from shelfline.plans import (audience, building_blocks, changes, cleaning_jobs, history, key_discovery, lake, locations,
+                             mart, model, monthly, quarantine, replay, reports, similar, warehouse, withdrawal, works)
 from shelfline.streaming import deliveries, files, first_arrival
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -21,6 +21,6 @@ def _jobs_of(module, suffix: str = "_job") -> dict[str, Job]:
 def all_jobs() -> dict[str, Job]:
     jobs: dict[str, Job] = {}
     for module in (cleaning_jobs, quarantine, reports, history, warehouse, lake, changes, mart, monthly, key_discovery,
-                   audience, locations, works, withdrawal, replay, model, building_blocks, deliveries, files, first_arrival):
+                   audience, locations, works, similar, withdrawal, replay, model, building_blocks, deliveries, files, first_arrival):
         jobs.update(_jobs_of(module))
     return jobs
