@@ -41,5 +41,5 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
 
     Cuts the lineage with files that outlive any executor."""
     path = new_run_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
