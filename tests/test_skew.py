@@ -1,5 +1,8 @@
 """The salted paths give the same results."""
 
+import pytest
+
+from shelfline.operators.keys import keep_referenced
 from shelfline.plans import quarantine, replay
 from shelfline.plans import quarantine_sql, replay_sql
 from shelfline.plans.cleaning_jobs import CLEAN_RATINGS_SQL
@@ -20,6 +23,16 @@ def test_salted_jobs_match_sql(spark, medium):
     assert "_salt" in plan
 
 
+@pytest.mark.parametrize("hot", [None, ["a"]])
+def test_referenced_keys_are_dealt_to_tasks(spark, hot):
+    rows = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2), (None, 3)], "isbn string, n int")
+    books = spark.createDataFrame([("a",), ("a",), ("c",)], "isbn string")
+    kept = keep_referenced(rows, books, ["isbn"], hot)
+    assert [tuple(r) for r in kept.collect()] == [("a", 1)] * 2
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Broadcast" not in plan
+
+
 def test_salted_orphans_and_bias_fit(spark, medium):
     from shelfline.plans import model, reports
     from shelfline.plans import reports_sql
