@@ -103,6 +103,13 @@ def test_rater_activity(spark, medium):
         assert abs(r.books_estimate - books) <= max(1, 0.05 * books)
 
 
+def test_rating_lines_are_dealt_to_tasks_before_they_are_counted(spark):
+    rows = spark.range(300).select(*[(F.col("id") % 299).cast("string").alias(c) for c in ("user_id", "isbn", "rating", "src_file", "landed_at")])
+    found = reports.duplicate_rating_lines(rows)
+    assert [(r.isbn, r.copies) for r in found.collect()] == [("0", 2)]
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_summary_scans_only_needed_columns(spark, small):
     df = reports.book_rating_summary_job(spark, small)
     df.collect()
