@@ -103,6 +103,16 @@ def test_rater_activity(spark, medium):
         assert abs(r.books_estimate - books) <= max(1, 0.05 * books)
 
 
+def test_raters_are_dealt_to_tasks_before_sketches_are_made(spark):
+    # Made-up ratings: raters 0 to 9 rate three books each, all of them twice.
+    rows = spark.range(60).select((F.col("id") % 10).alias("user_id"), (F.col("id") % 30).cast("string").alias("isbn"),
+                                  (F.col("id") % 2).alias("rating"), F.lit("2026-01-01").alias("landed_at"))
+    found = reports.rater_activity(rows)
+    assert sorted((r.user_id, r.ratings, r.explicit, r.implicit, r.books_estimate) for r in found.collect()) == \
+        [(u, 6, 6 * (u % 2), 6 - 6 * (u % 2), 3) for u in range(10)]
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_rating_lines_are_dealt_to_tasks_before_they_are_counted(spark):
     rows = spark.range(300).select(*[(F.col("id") % 299).cast("string").alias(c) for c in ("user_id", "isbn", "rating", "src_file", "landed_at")])
     found = reports.duplicate_rating_lines(rows)
