@@ -1,10 +1,12 @@
 """Near-copies of documents, lines and vectors, against brute force."""
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 from shelfline.llm import line_dedup, simhash_dedup, vector_dedup
 from shelfline.llm.groups import connected_groups
+from shelfline.llm.line_sketches import line_sketches, may_be_similar
 
 
 def components(n, linked):
@@ -203,3 +205,27 @@ def test_very_long_lines_are_compared_word_by_word(spark):
     unlike = ["other" if i % 3 == 0 else w for i, w in enumerate(words)]
     docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate([words, changed, unlike])], "doc_id long, text string")
     assert [r["doc"] for r in line_dedup.repeated_lines(docs).collect()] == [1]
+
+
+def test_similar_lines_are_found_in_crowds(spark):
+    """Made-up lines of ten phrases: each of their word groups is in many lines, few of which are similar."""
+    rng = np.random.default_rng(11)
+    phrases = ["".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 6)) + f" {i}{i} item" for i in range(10)]
+    rows = rng.integers(0, 10, (1200, 8))
+    copies = rows[:60].copy()
+    copies[:, 4] = (copies[:, 4] + 1) % 10
+    lines = [" ".join(phrases[p] for p in row) for row in np.concatenate([rows, copies])]
+    near = {1200 + i for i in range(60) if edit_distance(lines[i], lines[1200 + i]) <= 0.2 * max(len(lines[i]), len(lines[1200 + i]))}
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert len(near) == 60 and near <= {r["doc"] for r in line_dedup.repeated_lines(docs).collect()}
+
+
+def test_sketches_rule_out_no_similar_short_lines():
+    rng = np.random.default_rng(12)
+    lines = ["".join(rng.choice(list("abcdeé"), rng.integers(1, 12))) for _ in range(150)]
+    _, _, sizes, sketches = line_sketches(pa.array(lines))
+    assert sizes.tolist() == [len(line) for line in lines]
+    a, b = np.triu_indices(len(lines), 1)
+    may = may_be_similar(sizes, sketches, a, b, 0.8)
+    similar = np.array([edit_distance(lines[i], lines[j]) <= 0.2 * max(len(lines[i]), len(lines[j])) for i, j in zip(a, b)])
+    assert similar.any() and may[similar].all() and not may.all()
