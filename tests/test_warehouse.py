@@ -1,9 +1,12 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from shelfline.operators.keys import upsert
 from shelfline.plans import warehouse as wh
 from shelfline.plans import warehouse_sql as sql
+from shelfline.sources.processed import ProcessedZone
 from shelfline.sources.tables import new_run_dir
 from shelfline.sources.versioned import VersionedTables
 from tests.conftest import assert_same_bag, duck
@@ -65,7 +68,6 @@ def test_drop_then_setup_starts_empty(spark, small):
 
 
 def test_bulk_load_binds_by_name_and_rejects_bad_ints(spark):
-    from shelfline.sources.processed import ProcessedZone
     root = new_run_dir(spark, "test")
     staging = wh.open_staging(spark, root)
     wh.reset_staging(staging)
@@ -95,3 +97,28 @@ def test_drop_tells_which_tables_existed(spark, small, tmp_path):
     spark.read.parquet(f"{small}/wh_books.parquet").write.parquet(f"{tmp_path}/wh_books.parquet")
     got = {r.table_name: r.existed for r in wh.warehouse_drop_job(spark, str(tmp_path)).collect()}
     assert got == {"books": True, "users": False, "ratings": False}
+
+
+def test_small_delivery_is_merged_without_counting_keys_first(spark, monkeypatch):
+    old = [(None, 1, "old"), (None, 1, "old"), (7, 1, "old"), (7, 2, "old"), (8, 3, "old")]
+    new = [(None, 9, "new"), (7, 9, "new"), (7, 9, "new"), (9, None, None)]
+    counted, merged = [], []
+    monkeypatch.setattr(wh, "hot_keys", lambda df, key: counted.append(key) or [7])
+    for most in (len(new), len(new) - 1):
+        monkeypatch.setattr(wh, "FEW_ROWS", most)
+        root = new_run_dir(spark, "test")
+        processed, tables = ProcessedZone(spark, f"{root}/processed"), wh.open_warehouse(spark, root)
+        rows = [spark.createDataFrame(r, "user_id int, age int, city string").selectExpr("*", "'s' AS state", "'c' AS country")
+                for r in (old, new)]
+        tables.commit("users", rows[0])
+        processed.write("users", rows[1])
+        wh.run_warehouse_load(spark, processed, wh.open_staging(spark, root), tables, ["users"])
+        merged.append(Counter((r.user_id, r.age, r.city) for r in tables.read("users").collect()))
+        assert counted == ["user_id"] * (most < len(new))
+    assert merged == [Counter([*old[:2], old[4], *new])] * 2
+
+
+def test_keys_of_few_staged_rows_are_sent_to_every_task(spark):
+    target, staged = spark.range(99).withColumn("v", F.lit(0)), spark.range(5).withColumn("v", F.lit(1))
+    plan = upsert(target, staged, ["id"], few=True)._jdf.queryExecution().optimizedPlan().toString()
+    assert "rightHint=(strategy=broadcast)" in plan and "_salt" not in plan
