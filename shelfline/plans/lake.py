rerun_after_stop: continue a stopped load where it stopped

Symptom: A load started again after a stop promoted, parsed and cleaned all delivered files from the beginning, though it had already written those results.
Evidence: Stopping after each of seven steps and starting again read 2.34 million rows in 252 stages and 187 table scans, with 12.5 MB shuffled and 33 seconds of CPU time, for 121 landing files.
Fix: The working zone, the list of rejected files and the processed data now record the run that wrote them. A restarted run takes them over if the same files are delivered under the same registry; otherwise it starts anew.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1846 -> 732 s, shuffle 1.27 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 7.70 -> 1.78 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 7771 -> 2380 s, shuffle 12.62 -> 6.95 GB, spill 0.00 -> 0.00 GB, read 47.31 -> 10.83 GB, longest task 61 -> 54 s, peak JVM execution memory of a task 437 -> 437 MB; with hot keys, at 1 GB of input CPU 1692 -> 645 s, shuffle 1.26 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 7.67 -> 1.75 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -12,7 +12,8 @@
 
 The run returns a per-dataset report and the names of the delivered datasets, which
 the warehouse load takes next. Every step writes complete outputs before the next
-reads them, and a run id lets a restarted run skip upserts that already committed.
+reads them. With a run id, a restarted run takes over what its earlier steps wrote, as long as
+landing and registry are the same, and skips upserts that already committed.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ from shelfline.sources import delimited, zones
 from shelfline.sources.catalog import CatalogTables
 from shelfline.sources.processed import ProcessedZone
 from shelfline.sources.tables import new_run_dir
-from shelfline.sources.versioned import VersionedTables
+from shelfline.sources.versioned import Commit, VersionedTables
 
 ZONE_DDL = "path STRING, length BIGINT, modified_at TIMESTAMP_NTZ, body STRING"
 
@@ -53,21 +54,41 @@ def lake_tables(spark: SparkSession, lake_root: str) -> VersionedTables:
     return VersionedTables(spark, f"{lake_root.rstrip('/')}/zones", {"working": ZONE_DDL, "rejected": REJECTED_DDL})
 
 
-def promote(files: DataFrame, registry: list[FileSpec], tables: VersionedTables) -> DataFrame:
-    """Publishes a new working zone holding exactly the delivered landing files."""
-    chosen = zones.delivered(files, registry).select(
+def _chosen(files: DataFrame, registry: list[FileSpec]) -> DataFrame:
+    """The delivered landing files under their paths in the working zone."""
+    return zones.delivered(files, registry).select(
         F.concat(F.lit(zones.WORKING + "/"), F.col("below")).alias("path"),
         "length", F.col("modified_at").cast("timestamp_ntz").alias("modified_at"), "body")
-    tables.commit("working", chosen, step="promote")
+
+
+def promote(files: DataFrame, registry: list[FileSpec], tables: VersionedTables, run_id: str | None = None) -> DataFrame:
+    """Publishes a new working zone holding exactly the delivered landing files."""
+    tables.commit("working", _chosen(files, registry), run_id=run_id, step="promote")
     return tables.read("working")
 
 
+def _same_files(some: DataFrame, others: DataFrame) -> bool:
+    """Whether both list the same files, by path, size and time; bodies aren't read."""
+    listing = ["path", "length", "modified_at"]
+    both = some.select(*listing, F.lit(1).alias("n")).unionByName(others.select(*listing, F.lit(-1).alias("n")))
+    return both.groupBy(*listing).agg(F.sum("n").alias("n")).where(F.col("n") != 0).isEmpty()
+
+
 def run_lake(spark: SparkSession, files: DataFrame, registry: list[FileSpec], lake_root: str,
-             stop_after: str | None = None) -> LakeRun:
+             stop_after: str | None = None, run_id: str | None = None) -> LakeRun:
+    """Promotes, checks and cleans ``files``. A run that stopped and is started again with its
+    ``run_id`` goes on after its last complete step; if the delivered files have changed since, it starts anew."""
     lake_root = lake_root.rstrip("/")
     processed = ProcessedZone(spark, f"{lake_root}/processed")
     tables = lake_tables(spark, lake_root)
-    working = promote(files, registry, tables)
+    # Files are read by the registry, so another one makes another run.
+    run = run_id and f"{run_id} {sorted((s.file_name, s.dataset, s.sep) for s in registry)}"
+
+    def written_before(head: Commit | None) -> bool:
+        return run is not None and head is not None and head.run_id == run
+
+    done = written_before(tables.head("working")) and _same_files(tables.read("working"), _chosen(files, registry))
+    working = tables.read("working") if done else promote(files, registry, tables, run)
     step_done("promote", stop_after)
 
     promoted = zones.delivered(working, registry, zone=zones.WORKING)
@@ -75,7 +96,10 @@ def run_lake(spark: SparkSession, files: DataFrame, registry: list[FileSpec], la
     for name in RUN_ORDER:
         accepted = F.when(F.col("dataset") == name, zones.header_ok(promoted, name)).otherwise(accepted)
     checked = promoted.select("path", "dataset", "sep", "body", accepted.alias("accepted"))
-    tables.commit("rejected", checked.where(~F.col("accepted")).select("path", "dataset"), step="check")
+    # Once a step is done anew, so are all that follow it.
+    done = done and written_before(tables.head("rejected"))
+    if not done:
+        tables.commit("rejected", checked.where(~F.col("accepted")).select("path", "dataset"), run_id=run, step="check")
     statuses = tables.read("rejected")
     delivered = sorted({r.dataset for r in promoted.select("dataset").distinct().collect()})
 
@@ -83,14 +107,16 @@ def run_lake(spark: SparkSession, files: DataFrame, registry: list[FileSpec], la
     for name in RUN_ORDER:
         if name not in delivered:
             continue
-        accepted = checked.where((F.col("dataset") == name) & F.col("accepted")).select("path", "body", "sep")
-        raw = delimited.bind(delimited.parsed(accepted), DATASETS[name])
-        if name == "ratings":
-            # Written once parsed, so that counting the hot ISBNs doesn't parse the files again.
-            location = new_run_dir(spark, "parsed-ratings")
-            raw.write.parquet(location)
-            raw = spark.read.schema(raw.schema).parquet(location)
-        write_clean(spark, processed, name, raw)
+        done = done and written_before(processed.log.head(name))
+        if not done:
+            accepted = checked.where((F.col("dataset") == name) & F.col("accepted")).select("path", "body", "sep")
+            raw = delimited.bind(delimited.parsed(accepted), DATASETS[name])
+            if name == "ratings":
+                # Written once parsed, so that counting the hot ISBNs doesn't parse the files again.
+                location = new_run_dir(spark, "parsed-ratings")
+                raw.write.parquet(location)
+                raw = spark.read.schema(raw.schema).parquet(location)
+            write_clean(spark, processed, name, raw, run)
         written[name] = processed.read(name, DATASETS[name].cleaned_schema)
         step_done(f"clean:{name}", stop_after)
 
@@ -107,14 +133,15 @@ def run_lake(spark: SparkSession, files: DataFrame, registry: list[FileSpec], la
     return LakeRun(report, delivered, processed)
 
 
-def write_clean(spark: SparkSession, processed: ProcessedZone, name: str, raw: DataFrame) -> None:
+def write_clean(spark: SparkSession, processed: ProcessedZone, name: str, raw: DataFrame,
+                run_id: str | None = None) -> None:
     """Cleans the delivered rows of dataset ``name`` and replaces its processed data. Ratings are
     read twice and need the processed books."""
     if name == "ratings":
         clean = cleaning.clean_ratings(raw, _reference_books(spark, processed), hot_isbns=hot_keys(raw, "isbn"))
     else:
         clean = {"books": cleaning.clean_books, "users": cleaning.clean_users}[name](raw)
-    processed.write(name, clean)
+    processed.write(name, clean, run_id)
 
 
 def _reference_books(spark: SparkSession, processed: ProcessedZone) -> DataFrame:
@@ -139,7 +166,7 @@ def load_landing_files(spark: SparkSession, files: DataFrame, registry: list[Fil
     done = warehouse.done_steps(run_id)
     lake = None
     if not {f"upsert:{n}" for n in TABLES} <= done:
-        lake = run_lake(spark, files, registry, lake_root, stop_after)
+        lake = run_lake(spark, files, registry, lake_root, stop_after, run_id)
         staging = open_staging(spark, lake_root)
         run_warehouse_load(spark, lake.processed, staging, warehouse, lake.delivered, run_id=run_id,
                            stop_after=stop_after)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfline.plans import lake
 from shelfline.plans.datasets import load_registry
+from shelfline.plans.steps import RunStopped
 from shelfline.sources.csv_files import read_delimited
 from shelfline.sources.processed import ProcessedZone
 from shelfline.sources.tables import new_run_dir
@@ -90,6 +91,29 @@ def test_rejected_file_is_listed_and_not_parsed(spark):
     assert run.processed.read("books", "isbn STRING").where(F.col("isbn") == "0001").count() == 1
 
 
+def test_restarted_run_goes_on_after_its_last_complete_step(spark, monkeypatch):
+    registry, root, cleaned = _registry(spark), new_run_dir(spark, "test"), []
+    write_clean = lake.write_clean
+    monkeypatch.setattr(lake, "write_clean", lambda s, zone, name, *more: cleaned.append(name) or write_clean(s, zone, name, *more))
+    bodies = {"landing/Books.csv/d1/a.csv": BOOKS, "landing/Book-Ratings.csv/d2/r.csv": RATINGS}
+
+    def ratings(run_id, stop_after=None):
+        run = lake.run_lake(spark, _files(spark, bodies), registry, root, stop_after, run_id)
+        return sorted(tuple(r) for r in run.processed.read("ratings", "isbn STRING, user_id INT").collect())
+
+    with pytest.raises(RunStopped):
+        ratings("r", "clean:books")
+    assert ratings("r") == ratings("r") == [("0001", 1), ("0001", 3)]
+    assert cleaned == ["books", "ratings"]
+    # Another delivery, another registry or another run starts anew.
+    bodies["landing/Books.csv/d3/b.csv"] = BOOKS.replace("0001", "0002")
+    assert ratings("r") == [("0001", 1), ("0001", 3), ("0002", 2)]
+    registry = registry[:1]
+    assert lake.run_lake(spark, _files(spark, bodies), registry, root, None, "r").delivered == ["books"]
+    lake.run_lake(spark, _files(spark, bodies), registry, root, None, "s")
+    assert cleaned == ["books", "ratings"] * 2 + ["books"] * 2
+
+
 def test_read_zone_gives_the_file_table_shape(spark, tmp_path):
     from shelfline.sources import zones
     # Made-up zone folder: a delivery, a marker file and an unregistered name.
